@@ -81,6 +81,37 @@ def row_index(
     return out.drop("_pid", "_mono", "_offset", "_first")
 
 
+def running_total(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    weight_col: str,
+    group_cols: Sequence[str] = (),
+    total_col: str = "_cum",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Inclusive running sum of ``weight_col`` in ``order_cols`` order, restarting per group.
+
+    Like ``row_index``: range-partition and checkpoint, sum each (partition, group) slice, turn
+    the slice sums into offsets (a table bounded by partitions plus groups), and add them to a
+    running sum taken inside each slice. No window ever spans more than one range partition.
+    """
+    spark = df.sparkSession
+    keys = list(group_cols) + list(order_cols)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = materialize(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
+    g = list(group_cols)
+    slices = tagged.groupBy("_pid", *g).agg(F.sum(weight_col).alias("_slice"))
+    w = Window.partitionBy(*g) if g else Window.partitionBy()
+    slices = slices.withColumn(
+        "_offset", F.coalesce(F.sum("_slice").over(w.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    inside = Window.partitionBy("_pid", *g).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.withColumn("_in", F.sum(weight_col).over(inside)).join(
+        F.broadcast(slices.select("_pid", *g, "_offset")), ["_pid", *g]
+    )
+    return out.withColumn(total_col, F.col("_offset") + F.col("_in")).drop("_pid", "_in", "_offset")
+
+
 def head_split(
     ratings: DataFrame,
     n: int = 3000,

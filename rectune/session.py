@@ -62,3 +62,14 @@ def materialize(df):
     """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """Where a job writes its tables: ``out_dir`` if given, else ``<warehouse>/rectune/<job>``.
+
+    The warehouse folder (``spark.sql.warehouse.dir``) is the cluster's shared table location.
+    """
+    if out_dir:
+        return out_dir.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/rectune/{job}"
