@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -32,8 +33,9 @@ def _norm(v):
             return _norm(v.item())
         except (ValueError, AttributeError):
             pass
-    if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
+        ts = pd.Timestamp(v)
+        return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts
     return v
 
 
