@@ -141,3 +141,37 @@ def threshold_sweep(
     )
     long = wide.select(*group_cols, rows.alias("_t")).select(*group_cols, "_t.*")
     return long.select("*", precision_col().alias("precision"), recall_col().alias("recall"))
+
+
+def join_predictions(actual: DataFrame, predicted: DataFrame, keys: Sequence[str] = ("dataset", "user_id", "item_id")) -> DataFrame:
+    """Inner equi-join of actual and predicted ratings on ``keys``, sorted by the keys.
+
+    This is a plain join: a key present ``k`` times on both sides gives ``k * k`` rows. Scoring
+    jobs take the label straight from the scored rows instead.
+    """
+    return actual.join(predicted, list(keys), "inner").orderBy(*keys)
+
+
+ACTIVITY_BUCKETS = ((0, 0, "0"), (1, 1, "1"), (2, 4, "2-4"), (5, 9, "5-9"), (10, None, "10+"))
+
+
+def activity_bucket(count: Column) -> Column:
+    """Label a training-line count with its bucket: 0, 1, 2-4, 5-9 or 10+."""
+    expr = None
+    for lo, hi, label in ACTIVITY_BUCKETS:
+        cond = count >= lo if hi is None else count.between(lo, hi)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr
+
+
+def error_by_activity(
+    train: DataFrame, scored: DataFrame, group_cols: Sequence[str] = ("dataset",),
+    label_col: str = "rating", pred_col: str = "prediction",
+) -> DataFrame:
+    """Error of scored rows broken down by how many training lines their user has."""
+    g = list(group_cols)
+    counts = train.groupBy(*g, "user_id").agg(F.count(F.lit(1)).alias("_c"))
+    tagged = scored.join(counts, [*g, "user_id"], "left").withColumn(
+        "bucket", activity_bucket(F.coalesce(F.col("_c"), F.lit(0)))
+    )
+    return mean_squared_error(tagged, [*g, "bucket"], label_col, pred_col)

@@ -19,6 +19,7 @@ from rectune.operators.spend import (
     classify_spend_lines,
     spend_ratings,
 )
+from rectune.session import output_dir
 from rectune.sources import tables as T
 
 _WITH = "WITH " + SPEND_CLASSIFIED_SQL
@@ -32,6 +33,47 @@ def _side(df: DataFrame, side: str) -> DataFrame:
     return df.where(F.col("side") == side)
 
 
+# --- ingestion ---------------------------------------------------------------------------------
+
+RATING_COLUMNS = ["dataset", "side", "file", "line_no", "user_id", "item_id", "rating"]
+
+
+def ingest_spend_exports(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Parse and binarize every spend line; write ratings, quarantine and line counts.
+
+    Outputs under ``out_dir`` (replaced on rerun): ``ratings/`` partitioned by dataset and side,
+    ``quarantine/`` with the bad-id lines (file, line_no, value), and ``counts/`` with raw, rejected,
+    quarantined and accepted lines per dataset and side. The classified lines are cached once in a
+    narrow form (the raw text only on quarantined lines) and feed all three writes.
+    """
+    out = output_dir(spark, "ingest_spend_exports", out_dir)
+    classified = classify_spend_lines(T.spend_lines(spark, tables))
+    narrow = classified.select(
+        "dataset", "side", "file", "line_no", "outcome", "user_id", "item_id", "rating",
+        F.when(F.col("outcome") == "bad_id", F.col("value")).alias("value"),
+    ).persist()
+    try:
+        (narrow.where(F.col("outcome") == "accepted").select(*RATING_COLUMNS)
+         .write.mode("overwrite").partitionBy("dataset", "side").parquet(f"{out}/ratings"))
+        (narrow.where(F.col("outcome") == "bad_id").select("dataset", "side", "file", "line_no", "value")
+         .write.mode("overwrite").parquet(f"{out}/quarantine"))
+        outcome = F.col("outcome")
+        (narrow.groupBy("dataset", "side").agg(
+            F.count(F.lit(1)).alias("n_raw"),
+            F.count_if(outcome.isin("short", "bad_amount")).alias("n_rejected"),
+            F.count_if(outcome == "bad_id").alias("n_quarantined"),
+            F.count_if(outcome == "accepted").alias("n_accepted"),
+        ).write.mode("overwrite").parquet(f"{out}/counts"))
+    finally:
+        narrow.unpersist()
+    return spark.read.parquet(f"{out}/ratings").select(*RATING_COLUMNS)
+
+
+INGEST_SPEND_EXPORTS_SQL = _WITH + """
+SELECT dataset, side, file, line_no, user_id, item_id, rating FROM spend_accepted
+"""
+
+
 # --- parsing audits ---------------------------------------------------------------------------
 
 def spend_line_quality(spark: SparkSession, tables: str) -> DataFrame:
