@@ -18,9 +18,7 @@ from rectune.operators import padding, sinks, splits, tuning
 from rectune.operators.factorization import (
     AlsParams,
     dataset_names,
-    factor_table,
-    fit_per_dataset,
-    predict,
+    fit_datasets,
     run_parallel,
     union_all,
 )
@@ -45,10 +43,12 @@ def _sides(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, list
 
 def _train_factors(spark, tables, params: AlsParams, job: str, out_dir):
     train, _, names = _sides(spark, tables)
-    models = fit_per_dataset(train, params, names)
+    fitted = fit_datasets(train, params, names)
     out = output_dir(spark, job, out_dir)
-    for name, model in models.items():
-        factor_table(model).write.mode("overwrite").parquet(f"{out}/factors/dataset={name}")
+    table = fitted.user_factors.select("dataset", F.lit("user").alias("kind"), "id", "features").unionByName(
+        fitted.item_factors.select("dataset", F.lit("item").alias("kind"), "id", "features")
+    )
+    table.write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/factors")
     return spark.read.parquet(f"{out}/factors").select("dataset", "kind", "id", "features")
 
 
@@ -199,36 +199,36 @@ def evaluate_time_holdout(spark: SparkSession, tables: str, cutoff: dt.datetime
 
 def _fitted(spark, tables):
     train, _, names = _sides(spark, tables)
-    return train, fit_per_dataset(train, DEFAULTS, names)
+    return train, names, fit_datasets(train, DEFAULTS, names)
 
 
 def recommend_top_games(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """For every player with training ratings, the ``k`` best-scoring games they have not rated."""
-    train, models = _fitted(spark, tables)
-    frames = [
-        top_items_for_users(m.userFactors, m.itemFactors, train.where(F.col("dataset") == d), k).withColumn("dataset", F.lit(d))
-        for d, m in models.items()
-    ]
+    train, names, fitted = _fitted(spark, tables)
+    frames = []
+    for d in names:
+        users, items = fitted.factors(d)
+        recs = top_items_for_users(users, items, train.where(F.col("dataset") == d), k)
+        frames.append(recs.withColumn("dataset", F.lit(d)))
     return union_all(frames).select("dataset", "user_id", "pos", "item_id", "score")
 
 
 def recommend_players_for_game(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
     """For every catalogue game with factors, the ``k`` best-scoring players without a rating for it."""
-    train, models = _fitted(spark, tables)
+    train, names, fitted = _fitted(spark, tables)
     catalogue = T.games(spark, tables).select(F.col("game_id").cast("int").alias("id"))
     frames = []
-    for d, m in models.items():
-        items = m.itemFactors.join(catalogue, "id", "left_semi")
-        frames.append(
-            top_users_for_items(m.userFactors, items, train.where(F.col("dataset") == d), k).withColumn("dataset", F.lit(d))
-        )
+    for d in names:
+        users, items = fitted.factors(d)
+        recs = top_users_for_items(users, items.join(catalogue, "id", "left_semi"), train.where(F.col("dataset") == d), k)
+        frames.append(recs.withColumn("dataset", F.lit(d)))
     return union_all(frames).select("dataset", "item_id", "pos", "user_id", "score")
 
 
 def similar_games(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """For every game with factors, the ``k`` other games with the most similar factor vectors."""
-    _, models = _fitted(spark, tables)
-    frames = [similar_items(m.itemFactors, k).withColumn("dataset", F.lit(d)) for d, m in models.items()]
+    _, names, fitted = _fitted(spark, tables)
+    frames = [similar_items(fitted.factors(d)[1], k).withColumn("dataset", F.lit(d)) for d in names]
     return union_all(frames).select("dataset", "item_id", "pos", "other_item_id", "similarity")
 
 

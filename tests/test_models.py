@@ -217,3 +217,30 @@ def test_ranking_metrics_hand_worked(spark):
     assert math.isclose(r.recall_at_2, (0.5 + 1 + 0) / 3)
     ndcg1 = (1 / math.log2(3)) / (1 + 1 / math.log2(3))
     assert math.isclose(r.ndcg_at_2, (ndcg1 + 1 + 0) / 3)
+
+
+def test_joint_explicit_fit_keeps_datasets_apart(spark):
+    from rectune.operators.factorization import fit_datasets
+
+    rows = [("a", u, i, 1.0 if u % 2 == i % 2 else 0.0) for u in range(1, 41) for i in range(1, 9)]
+    rows += [("b", u, i, 1.0 if (u + i) % 3 == 0 else 0.0) for u in range(1, 31) for i in range(3, 12)]
+    train = spark.createDataFrame(rows, RATINGS)
+    params = AlsParams(rank=3, max_iter=10, reg_param=0.05, num_user_blocks=2, num_item_blocks=2)
+    fitted = fit_datasets(train, params, ["a", "b"])
+    for d in ("a", "b"):
+        u_df, i_df = fitted.factors(d)
+        users = {r.id: np.array(r.features, dtype=np.float64) for r in u_df.collect()}
+        items = {r.id: np.array(r.features, dtype=np.float64) for r in i_df.collect()}
+        mine = [r for r in rows if r[0] == d]
+        assert set(users) == {r[1] for r in mine} and set(items) == {r[2] for r in mine}
+        by_user = {}
+        for _, u, i, x in mine:
+            by_user.setdefault(u, []).append((i, x))
+        for u, obs in by_user.items():
+            Y = np.array([items[i] for i, _ in obs])
+            r = np.array([x for _, x in obs])
+            x = np.linalg.solve(Y.T @ Y + 0.05 * len(obs) * np.eye(3), Y.T @ r)
+            assert np.allclose(x, users[u], rtol=1e-4, atol=1e-4)
+    pairs = spark.createDataFrame([("a", 1, 1, 1.0), ("b", 1, 3, 0.0), ("a", 1, 11, 1.0), ("b", 99, 3, 1.0)], RATINGS)
+    got = {(r.dataset, r.user_id, r.item_id): r.prediction for r in fitted.predict(pairs).collect()}
+    assert set(got) == {("a", 1, 1), ("b", 1, 3)}
