@@ -184,7 +184,8 @@ def padded_holdout_evaluation(spark: SparkSession, tables: str) -> DataFrame:
 
 def evaluate_time_holdout(spark: SparkSession, tables: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Train on current ratings whose latest update precedes ``cutoff``; score the later pairs."""
-    rated = snapshot_ratings(current_state(spark, tables)).withColumn("dataset", F.lit("updates"))
+    state = current_state(spark, tables, ("update_id", "saving", "updated_at"))
+    rated = snapshot_ratings(state).withColumn("dataset", F.lit("updates"))
     late = F.col("updated_at") >= _ts(cutoff)
     train, test = rated.where(~late), rated.where(late)
     scored = EV.score_holdout(train, test, DEFAULTS, ["updates"])

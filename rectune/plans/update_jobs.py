@@ -64,13 +64,20 @@ FROM l GROUP BY 1
 """
 
 
-def current_state(spark: SparkSession, tables: str) -> DataFrame:
-    return U.latest_snapshot(_updates(spark, tables))
+def current_state(spark: SparkSession, tables: str, columns=U.SNAPSHOT_COLUMNS) -> DataFrame:
+    """Latest snapshot per pair, carrying only ``columns`` so the scan reads nothing else."""
+    needed = ["player_id", "game_id", "updated_at", "update_id", *[c for c in columns if c not in ("updated_at", "update_id")]]
+    return U.latest_snapshot(_updates(spark, tables).select(*needed), columns)
+
+
+_RATING_COLUMNS = ("update_id", "saving", "updated_at")
 
 
 def ratings_from_updates(spark: SparkSession, tables: str, threshold: float = 1000.0) -> DataFrame:
     """0/1 ratings from each pair's latest snapshot; NULL or NaN latest savings give no row."""
-    return U.snapshot_ratings(current_state(spark, tables), threshold).select("user_id", "item_id", "rating")
+    return U.snapshot_ratings(current_state(spark, tables, _RATING_COLUMNS), threshold).select(
+        "user_id", "item_id", "rating"
+    )
 
 
 RATINGS_FROM_UPDATES_SQL = "WITH " + _LATEST_SQL.format(src="spend_updates") + """
@@ -82,7 +89,7 @@ FROM latest WHERE saving IS NOT NULL AND NOT isnan(saving)
 
 def graded_ratings_from_updates(spark: SparkSession, tables: str) -> DataFrame:
     """Grade each pair's latest snapshot 0..4.04 from exact cuts of saving and login days."""
-    state = current_state(spark, tables)
+    state = current_state(spark, tables, ("update_id", "saving", "login_days", "updated_at"))
     saving = F.col("saving")
     kept = state.where(
         saving.isNotNull() & ~F.isnan(saving) & (F.abs(saving) != F.lit(float("inf"))) & F.col("login_days").isNotNull()
@@ -107,7 +114,7 @@ FROM kept, n WHERE n.n >= 5
 
 def time_holdout(spark: SparkSession, tables: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Current ratings split by the time of each pair's latest update (test from ``cutoff`` on)."""
-    rated = U.snapshot_ratings(current_state(spark, tables))
+    rated = U.snapshot_ratings(current_state(spark, tables, _RATING_COLUMNS))
     part = F.when(F.col("updated_at") >= _ts(cutoff), "test").otherwise("train")
     return rated.select("player_id", "game_id", "rating", "updated_at", part.alias("part"))
 
@@ -163,7 +170,7 @@ def approx_distinct_players(spark: SparkSession, tables: str, rsd: float = 0.01)
 
 def approx_spend_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Sketched median and 90th percentile of current finite spend per game; exact pair counts."""
-    state = current_state(spark, tables)
+    state = current_state(spark, tables, _RATING_COLUMNS)
     saving = F.col("saving")
     kept = state.where(~F.isnan(saving) & (F.abs(saving) != F.lit(float("inf"))))
     q = F.percentile_approx("saving", [0.5, 0.9], accuracy)
@@ -186,7 +193,7 @@ def upsert_spend_state(
     tables: str,
     out_dir: str | None = None,
     n_buckets: int = 16,
-    days_per_merge: int = 1,
+    days_per_merge: int = 7,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Merge the feed into a keyed state table, one arrival day (UTC ``received_at``) at a time.
@@ -197,6 +204,11 @@ def upsert_spend_state(
     overwrite). Each merged day is recorded in ``progress/``; a rerun resumes after the last
     recorded day, and re-merging a day changes nothing. ``max_batches`` stops early (for resuming).
     Returns the state table.
+
+    ``days_per_merge`` daily batches are merged per commit (a backfill of many days would otherwise
+    pay the fixed cost of a commit once per day). The merge keeps the latest snapshot per key, which
+    is associative and idempotent, so the table is the same for any grouping of days; every day is
+    still recorded in ``progress/``. A daily run with one new day merges exactly that day.
     """
     out = output_dir(spark, "upsert_spend_state", out_dir)
     state_path, progress_path = f"{out}/state", f"{out}/progress"
