@@ -39,8 +39,8 @@ class AlsParams:
     alpha: float = 0.01
     implicit: bool = False
     seed: int = 42
-    num_user_blocks: int = 10
-    num_item_blocks: int = 10
+    num_user_blocks: int | None = None
+    num_item_blocks: int | None = None
     checkpoint_interval: int = 10
 
     def with_(self, **kw) -> "AlsParams":
@@ -55,12 +55,20 @@ def _checkpoint_interval(spark, params: AlsParams) -> int:
         return -1
 
 
+def default_blocks(spark) -> int:
+    """Half the cluster's default parallelism (at least 2): every ALS stage runs in one wave of
+    tasks, and the count is fixed for a given cluster, so reruns repeat the factors."""
+    return max(2, spark.sparkContext.defaultParallelism // 2)
+
+
 def fit_als(train: DataFrame, params: AlsParams = AlsParams(), user_col="user_id", item_col="item_id",
             rating_col="rating") -> ALSModel:
     """Fit one ALS model on ``(user_id int, item_id int, rating double)`` rows.
 
-    Empty input, NULL or NaN ratings and ids beyond 32 bits make the fit fail, as in Spark.
+    Empty input, NULL or NaN ratings and ids beyond 32 bits make the fit fail, as in Spark. Block
+    counts left as ``None`` take ``default_blocks``.
     """
+    blocks = default_blocks(train.sparkSession)
     als = ALS(
         rank=params.rank,
         maxIter=params.max_iter,
@@ -68,8 +76,8 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams(), user_col="user_id
         alpha=params.alpha,
         implicitPrefs=params.implicit,
         seed=params.seed,
-        numUserBlocks=params.num_user_blocks,
-        numItemBlocks=params.num_item_blocks,
+        numUserBlocks=params.num_user_blocks or blocks,
+        numItemBlocks=params.num_item_blocks or blocks,
         checkpointInterval=_checkpoint_interval(train.sparkSession, params),
         userCol=user_col,
         itemCol=item_col,

@@ -8,7 +8,9 @@ block counts; the defaults are rank 10, 50 iterations, lambda 0.01.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,22 +35,43 @@ from rectune.sources import tables as T
 DEFAULTS = AlsParams()
 
 
-def _sides(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, list[str]]:
+@contextmanager
+def _sides(spark: SparkSession, tables: str):
+    """Train and test ratings of every spend dataset, parsed once and cached for the job.
+
+    Every model job reads its ratings several times (id ranges, fit, prediction, counts); the
+    narrow parsed table is persisted for the job and released when it ends.
+    """
     lines = T.spend_lines(spark, tables)
-    ratings = spend_ratings(lines)
-    train = ratings.where(F.col("side") == "train")
-    test = ratings.where(F.col("side") == "test")
-    return train, test, dataset_names(lines)
+    ratings = spend_ratings(lines).select("dataset", "side", "file", "line_no", "user_id", "item_id", "rating")
+    ratings = ratings.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = ratings.where(F.col("side") == "train")
+        test = ratings.where(F.col("side") == "test")
+        yield train, test, dataset_names(ratings)
+    finally:
+        ratings.unpersist()
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """Materialise a summary of a few rows per dataset before its cached inputs are released."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a result table and read it back, so it no longer depends on released caches."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _train_factors(spark, tables, params: AlsParams, job: str, out_dir):
-    train, _, names = _sides(spark, tables)
-    fitted = fit_datasets(train, params, names)
-    out = output_dir(spark, job, out_dir)
-    table = fitted.user_factors.select("dataset", F.lit("user").alias("kind"), "id", "features").unionByName(
-        fitted.item_factors.select("dataset", F.lit("item").alias("kind"), "id", "features")
-    )
-    table.write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/factors")
+    with _sides(spark, tables) as (train, _, names):
+        fitted = fit_datasets(train, params, names)
+        out = output_dir(spark, job, out_dir)
+        table = fitted.user_factors.select("dataset", F.lit("user").alias("kind"), "id", "features").unionByName(
+            fitted.item_factors.select("dataset", F.lit("item").alias("kind"), "id", "features")
+        )
+        table.write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/factors")
     return spark.read.parquet(f"{out}/factors").select("dataset", "kind", "id", "features")
 
 
@@ -64,35 +87,40 @@ def train_implicit(spark: SparkSession, tables: str, out_dir: str | None = None)
 
 def predict_pairs(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Score each test line with its factors; cold lines give no row and are counted per dataset."""
-    train, test, names = _sides(spark, tables)
-    scored = EV.score_holdout(train, test, DEFAULTS, names)
-    cold = test.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_test")).join(
-        scored.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_scored")), "dataset", "left"
-    ).select("dataset", (F.col("n_test") - F.coalesce(F.col("n_scored"), F.lit(0))).alias("n_cold"))
-    cold.write.mode("overwrite").parquet(f"{output_dir(spark, 'predict_pairs', out_dir)}/cold_counts")
-    return scored.select("dataset", "file", "line_no", "user_id", "item_id", "rating", "prediction")
+    out = output_dir(spark, "predict_pairs", out_dir)
+    with _sides(spark, tables) as (train, test, names):
+        scored = EV.score_holdout(train, test, DEFAULTS, names)
+        scored = _stored(scored.select("dataset", "file", "line_no", "user_id", "item_id", "rating", "prediction"),
+                         f"{out}/predictions")
+        cold = test.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_test")).join(
+            scored.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_scored")), "dataset", "left"
+        ).select("dataset", (F.col("n_test") - F.coalesce(F.col("n_scored"), F.lit(0))).alias("n_cold"))
+        cold.write.mode("overwrite").parquet(f"{out}/cold_counts")
+    return scored
 
 
 def evaluate_trial(spark: SparkSession, tables: str, params: AlsParams = DEFAULTS) -> DataFrame:
     """One trial per dataset: 0.1% hash holdout of the train side, fit, score, summarise."""
-    train, _, names = _sides(spark, tables)
-    split = splits.hash_split(train, 0.999, 42)
-    fit_part, held = split.where(F.col("part") == "train"), split.where(F.col("part") == "test")
-    _, summary = EV.evaluate_holdout(fit_part, held, params, names)
-    return summary.select("dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn", "precision", "recall", "f")
+    with _sides(spark, tables) as (train, _, names):
+        split = splits.hash_split(train, 0.999, 42)
+        fit_part, held = split.where(F.col("part") == "train"), split.where(F.col("part") == "test")
+        _, summary = EV.evaluate_holdout(fit_part, held, params, names)
+        return _small(summary.select("dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn",
+                                     "precision", "recall", "f"))
 
 
 def evaluate_fixed_holdout(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Train on the whole train side, score the separate test side; write predictions and records."""
-    train, test, names = _sides(spark, tables)
-    scored, summary = EV.evaluate_holdout(train, test, DEFAULTS, names)
-    scored = scored.persist()
     run = output_dir(spark, "evaluate_fixed_holdout", out_dir)
-    for name in names:
-        sinks.write_predictions(scored.where(F.col("dataset") == name), sinks.record_path(run, "predictions", name, 0))
-    summary = summary.select(
-        "dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn", *M.METRIC_COLUMNS
-    )
+    with _sides(spark, tables) as (train, test, names):
+        scored, summary = EV.evaluate_holdout(train, test, DEFAULTS, names)
+        scored = scored.persist()
+        for name in names:
+            sinks.write_predictions(scored.where(F.col("dataset") == name), sinks.record_path(run, "predictions", name, 0))
+        summary = _small(summary.select(
+            "dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn", *M.METRIC_COLUMNS
+        ))
+        scored.unpersist()
     record = summary.select(
         "*",
         F.lit(0).cast("long").alias("group_id"),
@@ -100,10 +128,9 @@ def evaluate_fixed_holdout(spark: SparkSession, tables: str, out_dir: str | None
         F.lit(DEFAULTS.max_iter).alias("max_iter"),
         F.lit(DEFAULTS.reg_param).alias("reg_param"),
         F.lit(DEFAULTS.alpha).alias("alpha"),
-    ).persist()
+    )
     for name in names:
         sinks.write_metric_record(record.where(F.col("dataset") == name), run, name, 0)
-    scored.unpersist()
     return summary
 
 
@@ -132,17 +159,17 @@ def cross_validate_augmented(spark: SparkSession, tables: str, n_folds: int = 4)
     Duplicates are kept. The last block of the fold numbering is never tested (see
     ``splits.assign_folds``); the fold number is recorded with every row.
     """
-    train, test, names = _sides(spark, tables)
-    folded = splits.assign_folds(test, n_folds).persist()
-    fold_ids = sorted((r.dataset, r.fold) for r in folded.where("fold IS NOT NULL").select("dataset", "fold").distinct().collect())
-    cols = ["dataset", "user_id", "item_id", "rating"]
+    with _sides(spark, tables) as (train, test, names):
+        folded = splits.assign_folds(test, n_folds).persist()
+        fold_ids = sorted((r.dataset, r.fold) for r in folded.where("fold IS NOT NULL").select("dataset", "fold").distinct().collect())
+        cols = ["dataset", "user_id", "item_id", "rating"]
 
-    def train_for(d, in_fold):
-        rest = folded.where((F.col("dataset") == d) & ~in_fold).select(*cols)
-        return train.where(F.col("dataset") == d).select(*cols).unionByName(rest)
+        def train_for(d, in_fold):
+            rest = folded.where((F.col("dataset") == d) & ~in_fold).select(*cols)
+            return train.where(F.col("dataset") == d).select(*cols).unionByName(rest)
 
-    out = _run_folds(spark, folded, fold_ids, train_for)
-    folded.unpersist()
+        out = _run_folds(spark, folded, fold_ids, train_for)
+        folded.unpersist()
     return out
 
 
@@ -150,36 +177,35 @@ def cross_validate_within(
     spark: SparkSession, tables: str, n_folds: int = 1000, test_times: int = 1
 ) -> DataFrame:
     """Fold the test side and train only on its other rows, for the first ``test_times`` folds."""
-    _, test, names = _sides(spark, tables)
-    folded = splits.assign_folds(test, n_folds).persist()
-    fold_ids = sorted((r.dataset, r.fold) for r in folded.where(F.col("fold") < test_times)
-                      .select("dataset", "fold").distinct().collect())
+    with _sides(spark, tables) as (_, test, names):
+        folded = splits.assign_folds(test, n_folds).persist()
+        fold_ids = sorted((r.dataset, r.fold) for r in folded.where(F.col("fold") < test_times)
+                          .select("dataset", "fold").distinct().collect())
 
-    def train_for(d, in_fold):
-        return folded.where((F.col("dataset") == d) & ~in_fold)
+        def train_for(d, in_fold):
+            return folded.where((F.col("dataset") == d) & ~in_fold)
 
-    out = _run_folds(spark, folded, fold_ids, train_for)
-    folded.unpersist()
+        out = _run_folds(spark, folded, fold_ids, train_for)
+        folded.unpersist()
     return out
 
 
 def head_holdout_evaluation(spark: SparkSession, tables: str, n: int = 3000) -> DataFrame:
     """Test on the first ``n`` train-side ratings of each dataset, train on the rest (disjoint)."""
-    train, _, names = _sides(spark, tables)
-    split = splits.head_split(train, n).persist()
-    scored = EV.score_holdout(split.where("part = 'train'"), split.where("part = 'test'"), DEFAULTS, names)
-    out = EV.summarize(split.where("part = 'test'"), scored).select(
-        "dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn"
-    )
-    return out
+    with _sides(spark, tables) as (train, _, names):
+        split = splits.head_split(train, n)
+        scored = EV.score_holdout(split.where("part = 'train'"), split.where("part = 'test'"), DEFAULTS, names)
+        return _small(EV.summarize(split.where("part = 'test'"), scored).select(
+            "dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn"
+        ))
 
 
 def padded_holdout_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """Fixed holdout with 220 sentinel users added to train (every game) and test (game 90)."""
-    train, test, names = _sides(spark, tables)
-    p_train, p_test = padding.pad_train(train), padding.pad_test(test)
-    scored = EV.score_holdout(p_train, p_test, DEFAULTS, names)
-    return EV.summarize(p_test, scored).select("dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn")
+    with _sides(spark, tables) as (train, test, names):
+        p_train, p_test = padding.pad_train(train), padding.pad_test(test)
+        scored = EV.score_holdout(p_train, p_test, DEFAULTS, names)
+        return _small(EV.summarize(p_test, scored).select("dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn"))
 
 
 def evaluate_time_holdout(spark: SparkSession, tables: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -198,39 +224,41 @@ def evaluate_time_holdout(spark: SparkSession, tables: str, cutoff: dt.datetime
 
 # --- recommendations -------------------------------------------------------------------------------
 
-def _fitted(spark, tables):
-    train, _, names = _sides(spark, tables)
-    return train, names, fit_datasets(train, DEFAULTS, names)
-
-
-def recommend_top_games(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+def recommend_top_games(spark: SparkSession, tables: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """For every player with training ratings, the ``k`` best-scoring games they have not rated."""
-    train, names, fitted = _fitted(spark, tables)
-    frames = []
-    for d in names:
-        users, items = fitted.factors(d)
-        recs = top_items_for_users(users, items, train.where(F.col("dataset") == d), k)
-        frames.append(recs.withColumn("dataset", F.lit(d)))
-    return union_all(frames).select("dataset", "user_id", "pos", "item_id", "score")
-
-
-def recommend_players_for_game(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
+    with _sides(spark, tables) as (train, _, names):
+        fitted = fit_datasets(train, DEFAULTS, names)
+        frames = []
+        for d in names:
+            users, items = fitted.factors(d)
+            recs = top_items_for_users(users, items, train.where(F.col("dataset") == d), k)
+            frames.append(recs.withColumn("dataset", F.lit(d)))
+        out = union_all(frames).select("dataset", "user_id", "pos", "item_id", "score")
+        return _stored(out, f"{output_dir(spark, 'recommend_top_games', out_dir)}/recommendations")
+
+
+def recommend_players_for_game(spark: SparkSession, tables: str, k: int = 100, out_dir: str | None = None) -> DataFrame:
     """For every catalogue game with factors, the ``k`` best-scoring players without a rating for it."""
-    train, names, fitted = _fitted(spark, tables)
     catalogue = T.games(spark, tables).select(F.col("game_id").cast("int").alias("id"))
-    frames = []
-    for d in names:
-        users, items = fitted.factors(d)
-        recs = top_users_for_items(users, items.join(catalogue, "id", "left_semi"), train.where(F.col("dataset") == d), k)
-        frames.append(recs.withColumn("dataset", F.lit(d)))
-    return union_all(frames).select("dataset", "item_id", "pos", "user_id", "score")
-
-
-def similar_games(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    with _sides(spark, tables) as (train, _, names):
+        fitted = fit_datasets(train, DEFAULTS, names)
+        frames = []
+        for d in names:
+            users, items = fitted.factors(d)
+            recs = top_users_for_items(users, items.join(catalogue, "id", "left_semi"),
+                                       train.where(F.col("dataset") == d), k)
+            frames.append(recs.withColumn("dataset", F.lit(d)))
+        out = union_all(frames).select("dataset", "item_id", "pos", "user_id", "score")
+        return _stored(out, f"{output_dir(spark, 'recommend_players_for_game', out_dir)}/recommendations")
+
+
+def similar_games(spark: SparkSession, tables: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """For every game with factors, the ``k`` other games with the most similar factor vectors."""
-    _, names, fitted = _fitted(spark, tables)
-    frames = [similar_items(fitted.factors(d)[1], k).withColumn("dataset", F.lit(d)) for d in names]
-    return union_all(frames).select("dataset", "item_id", "pos", "other_item_id", "similarity")
+    with _sides(spark, tables) as (train, _, names):
+        fitted = fit_datasets(train, DEFAULTS, names)
+        frames = [similar_items(fitted.factors(d)[1], k).withColumn("dataset", F.lit(d)) for d in names]
+        out = union_all(frames).select("dataset", "item_id", "pos", "other_item_id", "similarity")
+        return _stored(out, f"{output_dir(spark, 'similar_games', out_dir)}/similar")
 
 
 # --- tuning ---------------------------------------------------------------------------------------------
@@ -245,20 +273,20 @@ def tune_spend_recommender(
     spark: SparkSession, tables: str, max_trials: int = 4, out_dir: str | None = None, max_new_trials: int | None = None
 ) -> DataFrame:
     """Explicit grid trials per spend dataset on one 0.1% hash holdout; records every trial."""
-    train, _, names = _sides(spark, tables)
-    fit_part, held = _holdout_parts(train)
     trials = tuning.trials_of(tuning.parameter_grid(spark, max_trials))
     run = output_dir(spark, "tune_spend_recommender", out_dir)
-    return tuning.run_search(fit_part, held, trials, names, run, max_new_trials=max_new_trials)
+    with _sides(spark, tables) as (train, _, names):
+        fit_part, held = _holdout_parts(train)
+        return tuning.run_search(fit_part, held, trials, names, run, max_new_trials=max_new_trials)
 
 
 def tune_implicit_recommender(spark: SparkSession, tables: str, max_trials: int = 4, out_dir: str | None = None) -> DataFrame:
     """Implicit grid trials (rank x lambda x alpha) per spend dataset on the 0.1% hash holdout."""
-    train, _, names = _sides(spark, tables)
-    fit_part, held = _holdout_parts(train)
     trials = tuning.trials_of(tuning.parameter_grid(spark, max_trials, implicit=True))
     run = output_dir(spark, "tune_implicit_recommender", out_dir)
-    res = tuning.run_search(fit_part, held, trials, names, run, implicit=True, write_predictions=False)
+    with _sides(spark, tables) as (train, _, names):
+        fit_part, held = _holdout_parts(train)
+        res = tuning.run_search(fit_part, held, trials, names, run, implicit=True, write_predictions=False)
     return res.select("dataset", "group_id", "rank", "max_iter", "reg_param", "alpha",
                       "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn")
 
