@@ -73,10 +73,22 @@ def accepted_spend(lines: DataFrame, threshold: float = SPEND_THRESHOLD, on_bad_
                 F.raise_error(F.concat(F.lit("bad id in spend line: "), F.col("value"))),
             ).otherwise(F.col("outcome")),
         )
-    keep = [c for c in lines.columns if c != "value"]
-    return classified.where(F.col("outcome") == ACCEPTED).select(
-        *keep, "user_id", "item_id", "spend", "rating"
+    return keep_outcome(classified, ACCEPTED, [c for c in lines.columns if c != "value"])
+
+
+def keep_outcome(classified: DataFrame, outcome: str, keep: list[str]) -> DataFrame:
+    """Rows of one outcome, parsing each line once.
+
+    A plain ``where(outcome == ...)`` would be pushed below the parsing projection with the
+    outcome expression substituted in, so every line would be parsed again for the filter and
+    for each output column. Packing the parsed row into a struct and keeping it through a
+    generator (``inline`` of a filtered one-element array) keeps the parse in one projection.
+    """
+    packed = classified.select(
+        F.struct(*keep, "user_id", "item_id", "spend", "rating", "outcome").alias("_row")
     )
+    kept = packed.select(F.inline(F.filter(F.array("_row"), lambda r: r["outcome"] == F.lit(outcome))))
+    return kept.drop("outcome")
 
 
 def spend_ratings(lines: DataFrame, threshold: float = SPEND_THRESHOLD) -> DataFrame:
