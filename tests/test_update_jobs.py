@@ -1,9 +1,9 @@
 """Spend-update jobs against DuckDB, plus the merge and sketch laws."""
 
+import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from rectune.plans import update_jobs as J
 from tests.oracle import assert_same_rows, duckdb_over
@@ -56,7 +56,7 @@ def test_approx_quantiles_within_one_percent_of_rank(spark):
         for value, q in ((r.median, 0.5), (r.p90, 0.9)):
             lo = sum(1 for x in xs if x < value) + 1
             hi = sum(1 for x in xs if x <= value)
-            target = -(-int(q * n * 1000) // 1000) if False else __import__("math").ceil(q * n)
+            target = math.ceil(q * n)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
