@@ -24,6 +24,7 @@ from rectune.operators.factorization import (
     run_parallel,
     union_all,
 )
+from rectune.operators.ranking import ranking_metrics
 from rectune.operators.recommend import similar_items, top_items_for_users, top_users_for_items
 from rectune.operators.spend import spend_ratings
 from rectune.plans.engagement_jobs import graded_engagement
@@ -326,3 +327,32 @@ def resume_parameter_search(
     return final.join(first, ["dataset", "group_id"], "left").withColumn(
         "first_run", F.coalesce(F.col("first_run"), F.lit(False))
     )
+
+
+def ranking_quality(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Precision, recall and NDCG at ``k`` of the factor model's top-k lists, next to a popularity ranking.
+
+    Users are those with a positive test line. The model ranks every game the user has not rated
+    on the train side by factor score; the popularity baseline ranks the same candidates by the
+    game's positive share on the train side (ties to the smaller game id). Both lists come from the
+    same top-k operator, the baseline as rank-1 factors (user 1.0, game = positive share).
+    """
+    with _sides(spark, tables) as (train, test, names):
+        relevant = test.where(F.col("rating") > 0).select("dataset", "user_id", "item_id")
+        fitted = fit_datasets(train, DEFAULTS, names)
+        share = train.groupBy("dataset", F.col("item_id").alias("id")).agg(F.avg("rating").alias("_s"))
+        frames = []
+        for d in names:
+            rated = train.where(F.col("dataset") == d)
+            users, items = fitted.factors(d)
+            model_recs = top_items_for_users(users, items, rated, k)
+            pop_items = share.where(F.col("dataset") == d).select("id", F.array(F.col("_s").cast("float")).alias("features"))
+            pop_users = rated.select(F.col("user_id").alias("id")).distinct().select(
+                "id", F.array(F.lit(1.0).cast("float")).alias("features"))
+            pop_recs = top_items_for_users(pop_users, pop_items, rated, k)
+            mine = relevant.where(F.col("dataset") == d)
+            for label, recs in (("als", model_recs), ("popularity", pop_recs)):
+                scored = ranking_metrics(recs.withColumn("dataset", F.lit(d)), mine, k)
+                frames.append(scored.withColumn("model", F.lit(label)))
+        out = union_all(frames).select("dataset", "model", "n_users", f"precision_at_{k}", f"recall_at_{k}", f"ndcg_at_{k}")
+        return _small(out)
