@@ -21,7 +21,8 @@ def first_lines(lines: DataFrame, file_col: str = "file", order_col: str = "line
 
 def drop_header(lines: DataFrame, file_col: str = "file", order_col: str = "line_no") -> DataFrame:
     """Remove the first line of every file by position, whatever it holds."""
-    return lines.join(first_lines(lines, file_col, order_col), [file_col, order_col], "left_anti")
+    firsts = first_lines(lines, file_col, order_col)
+    return lines.join(firsts, [file_col, order_col], "left_anti").select(*lines.columns)
 
 
 def number_files(lines: DataFrame, group_cols: list[str], file_col: str = "file") -> DataFrame:
@@ -54,7 +55,7 @@ def drop_leading_rows(
         .where(F.col("file_idx") <= num)
         .select(*group, file_col, order_col)
     )
-    return lines.join(firsts, group + [file_col, order_col], "left_anti")
+    return lines.join(firsts, group + [file_col, order_col], "left_anti").select(*lines.columns)
 
 
 def drop_repeated_header(

@@ -142,7 +142,7 @@ spend_accepted AS (
          CAST(user_wide AS INTEGER) AS user_id,
          CAST(item_wide AS INTEGER) AS item_id,
          amount AS spend,
-         CASE WHEN NOT isnan(amount) AND amount >= 1000 THEN 1.0 ELSE 0.0 END AS rating
+         CASE WHEN NOT isnan(amount) AND amount >= 1000 THEN 1.0 ELSE 0.0 END::DOUBLE AS rating
   FROM spend_classified WHERE outcome = 'accepted'
 )
 """

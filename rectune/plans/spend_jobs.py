@@ -415,7 +415,7 @@ _PAD_SQL = _WITH + """, real AS (SELECT * FROM spend_accepted WHERE side = '{sid
 ok AS (SELECT dataset FROM real GROUP BY dataset HAVING count(*) FILTER (WHERE user_id >= 50000000) = 0)
 SELECT dataset, user_id, item_id, rating FROM real WHERE dataset IN (SELECT dataset FROM ok)
 UNION ALL
-SELECT dataset, CAST(50000000 + i AS INTEGER), CAST({item} AS INTEGER), 0.0 FROM ok, range(220) t(i)
+SELECT dataset, CAST(50000000 + i AS INTEGER), CAST({item} AS INTEGER), 0.0::DOUBLE FROM ok, range(220) t(i)
 """
 PAD_TRAIN_SQL = _PAD_SQL.format(side="train", item="i")
 PAD_TEST_SQL = _PAD_SQL.format(side="test", item="90")

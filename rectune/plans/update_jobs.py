@@ -82,7 +82,7 @@ def ratings_from_updates(spark: SparkSession, tables: str, threshold: float = 10
 
 RATINGS_FROM_UPDATES_SQL = "WITH " + _LATEST_SQL.format(src="spend_updates") + """
 SELECT CAST(player_id AS INTEGER) AS user_id, CAST(game_id AS INTEGER) AS item_id,
-       CASE WHEN saving >= 1000 THEN 1.0 ELSE 0.0 END AS rating
+       CASE WHEN saving >= 1000 THEN 1.0 ELSE 0.0 END::DOUBLE AS rating
 FROM latest WHERE saving IS NOT NULL AND NOT isnan(saving)
 """
 
@@ -120,7 +120,7 @@ def time_holdout(spark: SparkSession, tables: str, cutoff: dt.datetime = DEFAULT
 
 
 TIME_HOLDOUT_SQL = "WITH " + _LATEST_SQL.format(src="spend_updates") + """
-SELECT player_id, game_id, CASE WHEN saving >= 1000 THEN 1.0 ELSE 0.0 END AS rating, updated_at,
+SELECT player_id, game_id, CASE WHEN saving >= 1000 THEN 1.0 ELSE 0.0 END::DOUBLE AS rating, updated_at,
        CASE WHEN updated_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' THEN 'test' ELSE 'train' END AS part
 FROM latest WHERE saving IS NOT NULL AND NOT isnan(saving)
 """
