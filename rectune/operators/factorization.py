@@ -55,10 +55,18 @@ def _checkpoint_interval(spark, params: AlsParams) -> int:
         return -1
 
 
-def default_blocks(spark) -> int:
-    """Half the cluster's default parallelism (at least 2): every ALS stage runs in one wave of
-    tasks, and the count is fixed for a given cluster, so reruns repeat the factors."""
-    return max(2, spark.sparkContext.defaultParallelism // 2)
+HIGH_RANK = 32
+
+
+def default_blocks(spark, rank: int = 10) -> int:
+    """Block count from the cluster's default parallelism, fixed for a given cluster and rank.
+
+    Work per rating grows with ``rank ** 2``: high-rank fits are compute-bound and use a block per
+    core, low-rank fits are bound by per-task overhead and use half as many. Either way a rerun on
+    the same cluster repeats the factors.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(2, cores if rank >= HIGH_RANK else cores // 2)
 
 
 def fit_als(train: DataFrame, params: AlsParams = AlsParams(), user_col="user_id", item_col="item_id",
@@ -68,7 +76,7 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams(), user_col="user_id
     Empty input, NULL or NaN ratings and ids beyond 32 bits make the fit fail, as in Spark. Block
     counts left as ``None`` take ``default_blocks``.
     """
-    blocks = default_blocks(train.sparkSession)
+    blocks = default_blocks(train.sparkSession, params.rank)
     als = ALS(
         rank=params.rank,
         maxIter=params.max_iter,

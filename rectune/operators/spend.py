@@ -59,8 +59,8 @@ def classify_spend_lines(lines: DataFrame, threshold: float = SPEND_THRESHOLD, v
 def accepted_spend(lines: DataFrame, threshold: float = SPEND_THRESHOLD, on_bad_id: str = "drop") -> DataFrame:
     """Accepted lines with ``user_id``, ``item_id``, ``spend``, ``rating`` (the raw ``value`` dropped).
 
-    ``on_bad_id="error"`` fails the job at the first line with a valid amount and a bad id, as
-    the original batch job did; ``"drop"`` (the default) leaves such lines out.
+    ``on_bad_id="error"`` fails the job at the first line with a valid amount and a bad id (strict
+    runs that must not lose a line); ``"drop"`` (the default) leaves such lines out.
     """
     if on_bad_id not in ("drop", "error"):
         raise ValueError("on_bad_id must be 'drop' or 'error'")

@@ -137,8 +137,8 @@ def assign_folds(
     """Add ``idx`` (0-based position) and ``fold`` to every row.
 
     Default: blocks of ``b = floor(N / n_folds)`` rows; row ``idx`` is in fold ``idx div b`` when
-    ``idx < (ceil(N / b) - 1) * b``, else in no fold (NULL). That reproduces the classic loop that
-    never tests its last block: ``n - 1`` folds when ``n`` divides ``N``, more than ``n`` when the
+    ``idx < (ceil(N / b) - 1) * b``, else in no fold (NULL). This is the block-stepping fold
+    loop whose last block is never tested: ``n - 1`` folds when ``n`` divides ``N``, more than ``n`` when the
     remainder exceeds ``b``. Groups with ``N < n_folds`` give no rows.
 
     ``cover_all=True``: ``fold = floor(idx * n_folds / N)``, never NULL, sizes differ by at most one.
