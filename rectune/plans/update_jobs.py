@@ -212,9 +212,9 @@ def upsert_spend_state(
     """
     out = output_dir(spark, "upsert_spend_state", out_dir)
     state_path, progress_path = f"{out}/state", f"{out}/progress"
-    feed = _updates(spark, tables).withColumn("_day", utc_date(F.col("received_at")))
+    updates = _updates(spark, tables).select(*STATE_COLUMNS, "received_at")
     done = _last_day(spark, progress_path)
-    pending = feed.select("_day").distinct()
+    pending = updates.select(utc_date(F.col("received_at")).alias("_day")).distinct()
     if done is not None:
         pending = pending.where(F.col("_day") > F.lit(done))
     days = sorted(r[0] for r in pending.collect())
@@ -222,7 +222,13 @@ def upsert_spend_state(
     for n, batch_days in enumerate(batches):
         if max_batches is not None and n >= max_batches:
             break
-        batch = feed.where(F.col("_day").isin(batch_days)).select(*STATE_COLUMNS).withColumn("bucket", _bucket(n_buckets))
+        # A received_at range on literal day bounds reaches the Parquet scan (row-group pruning),
+        # so a merge reads only its own days of the feed. The batch is a run of consecutive pending
+        # days, so days inside the range that are not in it have no arrivals.
+        first, last = batch_days[0], batch_days[-1]
+        start = dt.datetime(first.year, first.month, first.day, tzinfo=UTC)
+        end = dt.datetime(last.year, last.month, last.day, tzinfo=UTC) + dt.timedelta(days=1)
+        batch = updates.where((F.col("received_at") >= _ts(start)) & (F.col("received_at") < _ts(end))).select(*STATE_COLUMNS).withColumn("bucket", _bucket(n_buckets))
         merged = batch
         if _exists(spark, state_path):
             touched = batch.select("bucket").distinct()
@@ -234,7 +240,7 @@ def upsert_spend_state(
          .partitionBy("bucket").parquet(state_path))
         spark.createDataFrame([(d,) for d in batch_days], "day date").write.mode("append").parquet(progress_path)
     if not _exists(spark, state_path):
-        return spark.createDataFrame([], U.latest_snapshot(feed.select(*STATE_COLUMNS)).schema)
+        return spark.createDataFrame([], U.latest_snapshot(updates.select(*STATE_COLUMNS)).schema)
     return spark.read.parquet(state_path).select(*STATE_COLUMNS)
 
 
