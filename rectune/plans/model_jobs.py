@@ -68,7 +68,7 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 def _train_factors(spark, tables, params: AlsParams, job: str, out_dir):
     with _sides(spark, tables) as (train, _, names):
         fitted = fit_datasets(train, params, names)
-        out = output_dir(spark, job, out_dir)
+        out = output_dir(spark, job, out_dir, tables)
         table = fitted.user_factors.select("dataset", F.lit("user").alias("kind"), "id", "features").unionByName(
             fitted.item_factors.select("dataset", F.lit("item").alias("kind"), "id", "features")
         )
@@ -88,7 +88,7 @@ def train_implicit(spark: SparkSession, tables: str, out_dir: str | None = None)
 
 def predict_pairs(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Score each test line with its factors; cold lines give no row and are counted per dataset."""
-    out = output_dir(spark, "predict_pairs", out_dir)
+    out = output_dir(spark, "predict_pairs", out_dir, tables)
     with _sides(spark, tables) as (train, test, names):
         scored = EV.score_holdout(train, test, DEFAULTS, names)
         scored = _stored(scored.select("dataset", "file", "line_no", "user_id", "item_id", "rating", "prediction"),
@@ -112,7 +112,7 @@ def evaluate_trial(spark: SparkSession, tables: str, params: AlsParams = DEFAULT
 
 def evaluate_fixed_holdout(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Train on the whole train side, score the separate test side; write predictions and records."""
-    run = output_dir(spark, "evaluate_fixed_holdout", out_dir)
+    run = output_dir(spark, "evaluate_fixed_holdout", out_dir, tables)
     with _sides(spark, tables) as (train, test, names):
         scored, summary = EV.evaluate_holdout(train, test, DEFAULTS, names)
         scored = scored.persist()
@@ -235,7 +235,7 @@ def recommend_top_games(spark: SparkSession, tables: str, k: int = 10, out_dir:
             recs = top_items_for_users(users, items, train.where(F.col("dataset") == d), k)
             frames.append(recs.withColumn("dataset", F.lit(d)))
         out = union_all(frames).select("dataset", "user_id", "pos", "item_id", "score")
-        return _stored(out, f"{output_dir(spark, 'recommend_top_games', out_dir)}/recommendations")
+        return _stored(out, f"{output_dir(spark, 'recommend_top_games', out_dir, tables)}/recommendations")
 
 
 def recommend_players_for_game(spark: SparkSession, tables: str, k: int = 100, out_dir: str | None = None) -> DataFrame:
@@ -250,7 +250,7 @@ def recommend_players_for_game(spark: SparkSession, tables: str, k: int = 100, o
                                        train.where(F.col("dataset") == d), k)
             frames.append(recs.withColumn("dataset", F.lit(d)))
         out = union_all(frames).select("dataset", "item_id", "pos", "user_id", "score")
-        return _stored(out, f"{output_dir(spark, 'recommend_players_for_game', out_dir)}/recommendations")
+        return _stored(out, f"{output_dir(spark, 'recommend_players_for_game', out_dir, tables)}/recommendations")
 
 
 def similar_games(spark: SparkSession, tables: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
@@ -259,7 +259,7 @@ def similar_games(spark: SparkSession, tables: str, k: int = 10, out_dir: str |
         fitted = fit_datasets(train, DEFAULTS, names)
         frames = [similar_items(fitted.factors(d)[1], k).withColumn("dataset", F.lit(d)) for d in names]
         out = union_all(frames).select("dataset", "item_id", "pos", "other_item_id", "similarity")
-        return _stored(out, f"{output_dir(spark, 'similar_games', out_dir)}/similar")
+        return _stored(out, f"{output_dir(spark, 'similar_games', out_dir, tables)}/similar")
 
 
 # --- tuning ---------------------------------------------------------------------------------------------
@@ -275,7 +275,7 @@ def tune_spend_recommender(
 ) -> DataFrame:
     """Explicit grid trials per spend dataset on one 0.1% hash holdout; records every trial."""
     trials = tuning.trials_of(tuning.parameter_grid(spark, max_trials))
-    run = output_dir(spark, "tune_spend_recommender", out_dir)
+    run = output_dir(spark, "tune_spend_recommender", out_dir, tables)
     with _sides(spark, tables) as (train, _, names):
         fit_part, held = _holdout_parts(train)
         return tuning.run_search(fit_part, held, trials, names, run, max_new_trials=max_new_trials)
@@ -284,7 +284,7 @@ def tune_spend_recommender(
 def tune_implicit_recommender(spark: SparkSession, tables: str, max_trials: int = 4, out_dir: str | None = None) -> DataFrame:
     """Implicit grid trials (rank x lambda x alpha) per spend dataset on the 0.1% hash holdout."""
     trials = tuning.trials_of(tuning.parameter_grid(spark, max_trials, implicit=True))
-    run = output_dir(spark, "tune_implicit_recommender", out_dir)
+    run = output_dir(spark, "tune_implicit_recommender", out_dir, tables)
     with _sides(spark, tables) as (train, _, names):
         fit_part, held = _holdout_parts(train)
         res = tuning.run_search(fit_part, held, trials, names, run, implicit=True, write_predictions=False)
@@ -299,7 +299,7 @@ def tune_engagement_recommender(spark: SparkSession, tables: str, max_trials: in
     names = dataset_names(graded)
     fit_part, held = _holdout_parts(graded)
     trials = tuning.trials_of(tuning.parameter_grid(spark, max_trials))
-    run = output_dir(spark, "tune_engagement_recommender", out_dir)
+    run = output_dir(spark, "tune_engagement_recommender", out_dir, tables)
     res = tuning.run_search(fit_part, held, trials, names, run, write_predictions=False)
     return res.select("dataset", "group_id", "rank", "max_iter", "reg_param",
                       "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn")
@@ -319,7 +319,7 @@ def resume_parameter_search(
     Trials recorded by the first run are kept as they are; the restart runs only the missing ones.
     ``first_run`` tells which records came from the stopped run.
     """
-    run = output_dir(spark, "resume_parameter_search", out_dir)
+    run = output_dir(spark, "resume_parameter_search", out_dir, tables)
     tune_spend_recommender(spark, tables, max_trials, run, max_new_trials=stop_after)
     first = sinks.read_results(spark, run).select("dataset", "group_id").withColumn("first_run", F.lit(True))
     first = spark.createDataFrame(first.collect(), first.schema)

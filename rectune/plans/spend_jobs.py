@@ -46,7 +46,7 @@ def ingest_spend_exports(spark: SparkSession, tables: str, out_dir: str | None =
     quarantined and accepted lines per dataset and side. The classified lines are cached once in a
     narrow form (the raw text only on quarantined lines) and feed all three writes.
     """
-    out = output_dir(spark, "ingest_spend_exports", out_dir)
+    out = output_dir(spark, "ingest_spend_exports", out_dir, tables)
     classified = classify_spend_lines(T.spend_lines(spark, tables))
     narrow = classified.select(
         "dataset", "side", "file", "line_no", "outcome", "user_id", "item_id", "rating",

@@ -139,7 +139,7 @@ SELECT player_id, game_id, update_id, saving, login_days, updated_at FROM latest
 
 def validate_spend_updates(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Distinct updates failing basic checks, one row per reason; written to a quarantine table."""
-    out = output_dir(spark, "validate_spend_updates", out_dir)
+    out = output_dir(spark, "validate_spend_updates", out_dir, tables)
     flagged = U.validation_failures(_updates(spark, tables), T.games(spark, tables), T.players(spark, tables))
     flagged.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
@@ -210,7 +210,7 @@ def upsert_spend_state(
     is associative and idempotent, so the table is the same for any grouping of days; every day is
     still recorded in ``progress/``. A daily run with one new day merges exactly that day.
     """
-    out = output_dir(spark, "upsert_spend_state", out_dir)
+    out = output_dir(spark, "upsert_spend_state", out_dir, tables)
     state_path, progress_path = f"{out}/state", f"{out}/progress"
     updates = _updates(spark, tables).select(*STATE_COLUMNS, "received_at")
     done = _last_day(spark, progress_path)

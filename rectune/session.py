@@ -6,6 +6,8 @@ The caller owns the ``SparkSession``. These helpers only read settings from it,
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -65,12 +67,15 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Where a job writes its tables: ``out_dir`` if given, else ``<warehouse>/rectune/<job>``.
+def output_dir(spark: SparkSession, job: str, out_dir: str | None = None, inputs: str | None = None) -> str:
+    """Where a job writes its tables: ``out_dir`` if given, else ``<warehouse>/rectune/<job>/<key>``.
 
-    The warehouse folder (``spark.sql.warehouse.dir``) is the cluster's shared table location.
+    The warehouse folder (``spark.sql.warehouse.dir``) is the cluster's shared table location. The
+    key is a short hash of the input folder, so resumable jobs (searches, merges) never pick up
+    records made from other inputs.
     """
     if out_dir:
         return out_dir.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{warehouse.rstrip('/')}/rectune/{job}"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    key = hashlib.sha1((inputs or "").rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse}/rectune/{job}/{key}"
