@@ -199,6 +199,11 @@ def test_recommendation_laws(spark, planted_model):
     per_item = top_users_for_items(model.userFactors, model.itemFactors, rated, 7).collect()
     assert len(per_item) == 7 * len(items)
     sims = similar_items(model.itemFactors, 3).collect()
+    unit = {i: v / np.linalg.norm(v) for i, v in items.items() if np.linalg.norm(v) > 0}
+    for i, v in unit.items():
+        brute = sorted(((-(v @ w), j) for j, w in unit.items() if j != i))[:3]
+        got = sorted((r.pos, r.other_item_id) for r in sims if r.item_id == i)
+        assert [j for _, j in got] == [j for _, j in brute]
     pair = {(r.item_id, r.other_item_id): r.similarity for r in sims}
     assert all(-1 - 1e-9 <= s <= 1 + 1e-9 for s in pair.values())
     for (a, b), s in pair.items():
