@@ -329,7 +329,7 @@ def resume_parameter_search(
     )
 
 
-def ranking_quality(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+def ranking_quality(spark: SparkSession, tables: str, k: int = 10, params: AlsParams = DEFAULTS) -> DataFrame:
     """Precision, recall and NDCG at ``k`` of the factor model's top-k lists, next to a popularity ranking.
 
     Users are those with a positive test line. The model ranks every game the user has not rated
@@ -339,7 +339,7 @@ def ranking_quality(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """
     with _sides(spark, tables) as (train, test, names):
         relevant = test.where(F.col("rating") > 0).select("dataset", "user_id", "item_id")
-        fitted = fit_datasets(train, DEFAULTS, names)
+        fitted = fit_datasets(train, params, names)
         share = train.groupBy("dataset", F.col("item_id").alias("id")).agg(F.avg("rating").alias("_s"))
         frames = []
         for d in names:
@@ -351,8 +351,17 @@ def ranking_quality(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
                 "id", F.array(F.lit(1.0).cast("float")).alias("features"))
             pop_recs = top_items_for_users(pop_users, pop_items, rated, k)
             mine = relevant.where(F.col("dataset") == d)
-            for label, recs in (("als", model_recs), ("popularity", pop_recs)):
+            model_label = "als_implicit" if params.implicit else "als"
+            for label, recs in ((model_label, model_recs), ("popularity", pop_recs)):
                 scored = ranking_metrics(recs.withColumn("dataset", F.lit(d)), mine, k)
                 frames.append(scored.withColumn("model", F.lit(label)))
         out = union_all(frames).select("dataset", "model", "n_users", f"precision_at_{k}", f"recall_at_{k}", f"ndcg_at_{k}")
         return _small(out)
+
+
+def implicit_ranking_quality(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """``ranking_quality`` for implicit-preference factors (confidence 1 + alpha * rating).
+
+    Implicit models are judged by the order of their lists, not by squared error on 0/1 labels.
+    """
+    return ranking_quality(spark, tables, k, DEFAULTS.with_(implicit=True))
