@@ -115,16 +115,41 @@ def running_total(
 def head_split(
     ratings: DataFrame,
     n: int = 3000,
-    order_cols: Sequence[str] = ("file", "line_no"),
+    file_col: str = "file",
+    line_col: str = "line_no",
     group_cols: Sequence[str] = ("dataset",),
     part_col: str = "part",
+    block_lines: int = 4096,
 ) -> DataFrame:
-    """The first ``n`` rows of each group (in ``order_cols`` order) are ``test``, the rest ``train``.
+    """The first ``n`` rows of each group in (file, line) order are ``test``, the rest ``train``.
 
-    The two sides are disjoint.
+    The two sides are disjoint. Only the cut point is computed, never a full ordering: row counts
+    per file (one row per file) show which files lie wholly inside the head and which file holds
+    the cut; inside that file, counts per block of ``block_lines`` line numbers find the block, and
+    only that block (at most ``block_lines`` rows) is ranked. ``(file, line)`` must be unique.
     """
-    indexed = row_index(ratings, order_cols, group_cols, index_col="_idx")
-    return indexed.withColumn(part_col, F.when(F.col("_idx") < n, "test").otherwise("train")).drop("_idx")
+    g = list(group_cols)
+    per_file = ratings.groupBy(*g, file_col).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*g).orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    per_file = per_file.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    # Rows still needed from each file: all of them, some of them (the cut file) or none.
+    need = per_file.withColumn("_need", F.least(F.col("_c"), F.greatest(F.lit(n) - F.col("_before"), F.lit(0))))
+    whole = need.where(F.col("_need") == F.col("_c")).select(*g, file_col, F.lit(True).alias("_whole"))
+    cut_files = need.where((F.col("_need") > 0) & (F.col("_need") < F.col("_c"))).select(*g, file_col, "_need")
+    block = F.floor(F.col(line_col) / block_lines)
+    in_cut = ratings.join(cut_files, [*g, file_col], "left_semi")
+    blocks = in_cut.groupBy(*g, file_col, block.alias("_block")).agg(F.count(F.lit(1)).alias("_bc"))
+    upto = Window.partitionBy(*g, file_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = blocks.withColumn("_cum", F.sum("_bc").over(upto)).join(cut_files, [*g, file_col])
+    cut_block = blocks.where((F.col("_cum") - F.col("_bc") < F.col("_need")) & (F.col("_cum") >= F.col("_need"))).select(
+        *g, file_col, "_block", (F.col("_need") - (F.col("_cum") - F.col("_bc"))).alias("_rank")
+    )
+    rows = in_cut.withColumn("_block", block).join(cut_block, [*g, file_col, "_block"])
+    ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy(*g, file_col, "_block").orderBy(line_col)))
+    cutoff = ranked.where(F.col("_r") == F.col("_rank")).select(*g, file_col, F.col(line_col).alias("_last"))
+    tagged = ratings.join(whole, [*g, file_col], "left").join(cutoff, [*g, file_col], "left")
+    head = F.col("_whole").isNotNull() | (F.col("_last").isNotNull() & (F.col(line_col) <= F.col("_last")))
+    return tagged.withColumn(part_col, F.when(head, "test").otherwise("train")).drop("_whole", "_last")
 
 
 def assign_folds(

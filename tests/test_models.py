@@ -249,3 +249,18 @@ def test_joint_explicit_fit_keeps_datasets_apart(spark):
     pairs = spark.createDataFrame([("a", 1, 1, 1.0), ("b", 1, 3, 0.0), ("a", 1, 11, 1.0), ("b", 99, 3, 1.0)], RATINGS)
     got = {(r.dataset, r.user_id, r.item_id): r.prediction for r in fitted.predict(pairs).collect()}
     assert set(got) == {("a", 1, 1), ("b", 1, 3)}
+
+
+@pytest.mark.parametrize("n", [0, 1, 4, 5, 9, 13, 40])
+def test_head_split_matches_brute_force(spark, n):
+    # Made-up files of different sizes with gaps in their line numbers, split into tiny blocks.
+    rows = [("d", f"f{f}", line, 1, 1, 1.0) for f, size in ((0, 4), (1, 7), (2, 9)) for line in range(2, 2 + 2 * size, 2)]
+    rows += [("e", "g0", line, 1, 1, 1.0) for line in (5, 1, 3)]
+    df = spark.createDataFrame(rows, "dataset string, file string, line_no long, user_id int, item_id int, rating double")
+    got = {(r.dataset, r.file, r.line_no): r.part for r in splits.head_split(df, n, block_lines=3).collect()}
+    want = {}
+    for d in ("d", "e"):
+        ordered = sorted((f, line) for dd, f, line, *_ in rows if dd == d)
+        for i, (f, line) in enumerate(ordered):
+            want[(d, f, line)] = "test" if i < n else "train"
+    assert got == want
