@@ -194,11 +194,13 @@ def cross_validate_within(
 def head_holdout_evaluation(spark: SparkSession, tables: str, n: int = 3000) -> DataFrame:
     """Test on the first ``n`` train-side ratings of each dataset, train on the rest (disjoint)."""
     with _sides(spark, tables) as (train, _, names):
-        split = splits.head_split(train, n)
+        split = splits.head_split(train, n).persist(StorageLevel.MEMORY_AND_DISK)
         scored = EV.score_holdout(split.where("part = 'train'"), split.where("part = 'test'"), DEFAULTS, names)
-        return _small(EV.summarize(split.where("part = 'test'"), scored).select(
+        out = _small(EV.summarize(split.where("part = 'test'"), scored).select(
             "dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn"
         ))
+        split.unpersist()
+        return out
 
 
 def padded_holdout_evaluation(spark: SparkSession, tables: str) -> DataFrame:
