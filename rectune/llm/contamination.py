@@ -19,8 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from rectune.llm.common import WordHashes, document_key, documents, shingle_hashes, words_of
 from rectune.sources.tables import read_table
 
-#: Walks, and steps sampled from each. At the largest distance a walk finds an item with a chance of about
-#: one in five, so all of them together miss fewer than one in a hundred.
+#: Walks, and steps sampled from each. Of items at the largest allowed distance, these find over 99 in 100.
 WALKS, SAMPLED = 32, 2
 #: Edits allowed for each hundred words of an item; items of fewer words than ``SHORTEST`` are left out.
 EDITS, SHORTEST = 20, 5
@@ -111,7 +110,8 @@ def _windows(grams: dict[int, np.ndarray], keys: np.ndarray):
                     hits = np.r_[0, np.cumsum(flags[shingle_hashes(words, q) % np.uint64(FILTER)])]
                     starts = np.arange(len(hits) - 1)
                     starts = starts[hits[np.minimum(starts + span, len(hits) - 1)] - hits[starts] >= enough]
-                    for some in np.array_split(starts, len(starts) // 10_000 + 1):
+                    for first in range(0, len(starts), 10_000):
+                        some = starts[first : first + 10_000]
                         found = walk_keys(words, some, c)
                         passed = known[found % np.uint64(FILTER)]
                         out += [(doc, int(s), words[s : s + span].view(np.int64), k[p].view(np.int64))
