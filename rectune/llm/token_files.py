@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rectune.llm.common import documents, slices
+from rectune.llm.units import Irregular, UnitCache
 from rectune.session import output_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -28,10 +30,20 @@ BLOCKS = """part int, number int, first_id long, last_id long, doc_ids array<lon
     offsets array<int>, dictionary string, frames binary"""
 
 
-def _encoder(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
+@cache
+def encoder(path: str) -> Callable[[str | None], np.ndarray]:
+    """Ids of a text as 32-bit integers, with the end id. A worker process keeps its encoder and what that remembers."""
     tokenizer = Tokenizer.from_file(path)
-    return lambda texts: [np.array([*e.ids, END], "<u4") for e in tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
+    whole = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    units, end = UnitCache(whole), np.array([END], "<u4").tobytes()
+
+    def encode(text: str | None) -> np.ndarray:
+        try:
+            ids = units.joined(text or "")
+        except Irregular:
+            ids = whole(text)
+        return np.frombuffer(ids + end, "<u4")
+    return encode
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
@@ -39,8 +51,9 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
 
     Too few or too small samples can't be trained on; then the ids themselves serve as the dictionary.
     """
-    texts = docs.where("text != ''").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_TEXTS).select("text").toPandas()["text"]
-    samples = [ids.tobytes() for ids in _encoder(tokenizer)(texts.tolist())]
+    picked = [r.doc_id for r in docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(DICTIONARY_TEXTS).collect()]
+    texts = docs.where(F.col("doc_id").isin(picked)).select("text").limit(DICTIONARY_TEXTS).toPandas()["text"]
+    samples = [encoder(tokenizer)(t).tobytes() for t in texts]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -60,12 +73,12 @@ def write_token_ids(docs: DataFrame, folder: str, tokenizer: str) -> str:
     name = hashlib.sha256(dictionary).hexdigest()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, press = _encoder(tokenizer), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
+        encode, press = encoder(tokenizer), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         part, number, before = TaskContext.get().partitionId(), 0, 0
         for df in frames:
             doc_ids, texts = [None if pd.isna(i) else int(i) for i in df["doc_id"]], df["text"].tolist()
             for a, b in slices(texts, BLOCK):
-                ids = encode(texts[a:b])
+                ids = [encode(t) for t in texts[a:b]]
                 packed, counts = [press.compress(x.tobytes()) for x in ids], np.array([len(x) for x in ids])
                 known = [i for i in doc_ids[a:b] if i is not None]
                 yield pd.DataFrame([{
