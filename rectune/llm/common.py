@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,24 +36,42 @@ def ascii_lower(c: Column) -> Column:
     return F.translate(c, UPPER, LOWER)
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words of a text in UTF-8 with A-Z lower-cased; none for null. Bytes methods treat only ASCII so."""
-    return text.encode().lower().split() if text else []
+_SEPARATOR = re.compile(rb"[\x20\x09-\x0D]")
+_CHUNK = 1 << 20
+_BASE = 0x9E3779B97F4A7C15
+_VALUES = np.random.default_rng(20240131).integers(0, 2**64, 256, np.uint64)
+_VALUES[list(SPACE.encode())] = 0
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered while a task runs; starts afresh when it grows large."""
+@cache
+def _powers(n: int, base: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``n``, modulo 2 ** 64."""
+    return np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
 
-    LIMIT = 1_000_000
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's words in order, A-Z counted as a-z; none for null.
 
-    def array(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    A word's hash is a polynomial in its bytes. Sums over the whole text give all of them at once, in chunks of
+    about a million bytes that end between words.
+    """
+    raw, out, start = text.encode().lower() if text else b"", [], 0
+    while start < len(raw):
+        cut = _SEPARATOR.search(raw, start + _CHUNK)
+        end = cut.start() if cut else len(raw)
+        part = np.frombuffer(raw, np.uint8, end - start, start)
+        size = 1 << max(12, (end - start).bit_length())
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_VALUES[part] * _powers(size, _BASE)[: len(part)], out=sums[1:])
+        inside = np.zeros(len(part) + 2, np.int8)
+        inside[1:-1] = (part != 32) & ((part < 9) | (part > 13))
+        edges = np.flatnonzero(np.diff(inside))
+        first, last = edges[::2], edges[1::2]
+        value = (sums[last] - sums[first]) * _powers(size, pow(_BASE, -1, 1 << 64))[first]
+        value = (value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        out.append(value ^ value >> np.uint64(32))
+        start = end
+    return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from rectune.llm.common import WordHashes, document_key, documents, shingle_hashes, words_of
+from rectune.llm.common import document_key, documents, shingle_hashes, word_hashes
 from rectune.sources.tables import read_table
 
 #: Walks, and steps sampled from each. Of items at the largest allowed distance, these find over 99 in 100.
@@ -76,11 +76,10 @@ def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
 
 def _prepare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each item's word hashes, size class, grams and keys."""
-    hashes = WordHashes()
     for df in frames:
         out = []
         for item, text in zip(df["item_id"], df["text"]):
-            words = hashes.array(words_of(text))
+            words = word_hashes(text)
             if len(words) >= SHORTEST:
                 c = len(words).bit_length()
                 out.append((item, c, words.view(np.int64), (shingle_hashes(words, size_class(c)[0]) % np.uint64(FILTER)).astype(np.int32),
@@ -100,14 +99,21 @@ def _windows(grams: dict[int, np.ndarray], keys: np.ndarray):
     ``grams`` (by size class) and ``keys`` are bit filters, so they pass everything that is there.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, has, known = WordHashes(), {c: np.unpackbits(g).astype(bool) for c, g in grams.items()}, np.unpackbits(keys).astype(bool)
+        has, known = {c: np.unpackbits(g).astype(bool) for c, g in grams.items()}, np.unpackbits(keys).astype(bool)
+        # Most texts have next to no gram of any item; one look at all classes with a gram size tells.
+        sizes = {q: [c for c in has if size_class(c)[0] == q] for q in {size_class(c)[0] for c in has}}
+        any_class = {q: np.logical_or.reduce([has[c] for c in classes]) for q, classes in sizes.items()}
         for df in frames:
             out = []
             for doc, text in zip(df["doc"], df["text"]):
-                words = hashes.array(words_of(text))
+                words = word_hashes(text)
+                grams_of = {q: shingle_hashes(words, q) % np.uint64(FILTER) for q in sizes}
+                seen = {q: np.count_nonzero(any_class[q][g]) for q, g in grams_of.items()}
                 for c, flags in has.items():
                     q, enough, span, _ = size_class(c)
-                    hits = np.r_[0, np.cumsum(flags[shingle_hashes(words, q) % np.uint64(FILTER)])]
+                    if seen[q] < enough:
+                        continue
+                    hits = np.r_[0, np.cumsum(flags[grams_of[q]])]
                     starts = np.arange(len(hits) - 1)
                     starts = starts[hits[np.minimum(starts + span, len(hits) - 1)] - hits[starts] >= enough]
                     for first in range(0, len(starts), 10_000):
@@ -122,7 +128,13 @@ def _windows(grams: dict[int, np.ndarray], keys: np.ndarray):
 
 @F.pandas_udf(StructType([StructField("edits", IntegerType()), StructField("n_words", IntegerType())]))
 def _verify(item: pd.Series, words: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([edit_distance(i, w) for i, w in zip(item, words)], columns=["edits", "n_words"])
+    # A window meets an item under several keys; it is compared once.
+    known: dict[tuple[bytes, bytes], tuple[int, int]] = {}
+    pairs = [(i.tobytes(), w.tobytes()) for i, w in zip(item, words)]
+    for pair, i, w in zip(pairs, item, words):
+        if pair not in known:
+            known[pair] = edit_distance(i, w)
+    return pd.DataFrame([known[p] for p in pairs], columns=["edits", "n_words"])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

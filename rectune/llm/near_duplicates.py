@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rectune.llm.common import WordHashes, component_labels, document_key, documents, shingle_hashes, words_of
+from rectune.llm.common import component_labels, document_key, documents, shingle_hashes, word_hashes
 from rectune.session import materialize
 
 #: Two collections of ``BANDS`` bands with ``DEPTH`` minhashes each. A table for every pair of bands makes
@@ -21,9 +21,9 @@ _SEEDS = np.random.default_rng(20240229).integers(0, 2**64, (2, 2 * BANDS * DEPT
 SETS = "set_id binary, n int, rows array<long>, cols array<long>"
 
 
-def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles; a shorter text is one shingle, one without words none."""
-    words = hashes.array(words_of(text))
+    words = word_hashes(text)
     return np.unique(shingle_hashes(words, min(size, len(words)))) if len(words) else words
 
 
@@ -35,11 +35,10 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
 
 def _sign(size: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for df in frames:
             out = []
             for text in df["text"]:
-                s = shingle_set(text, size, hashes)
+                s = shingle_set(text, size)
                 bands = _bands(s) if len(s) else None
                 out.append((xxhash.xxh3_128_digest(s.tobytes()), len(s), bands[:BANDS], bands[BANDS:]) if len(s) else (None, 0, None, None))
             yield pd.concat([df[["doc"]].reset_index(drop=True), pd.DataFrame(out, columns=["set_id", "n", "rows", "cols"])], axis=1)
@@ -48,9 +47,8 @@ def _sign(size: int):
 
 def _expand(size: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for df in frames:
-            sets = [shingle_set(t, size, hashes) for t in df["text"]]
+            sets = [shingle_set(t, size) for t in df["text"]]
             yield pd.DataFrame({"set_id": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
     return run
 
