@@ -6,6 +6,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rectune.llm.common import documents
+from rectune.llm.units import Irregular, UnitCache
 
 #: How byte-level BPE vocabularies of this family cut a text before merging.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -48,6 +50,7 @@ class PrefixCounter:
         self.longest = max(map(len, self.vocabulary))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.pieces: dict[str, bytes] = {}
+        self.units = UnitCache(lambda unit: np.diff(self._whole(unit), prepend=0).astype(np.int16).tobytes())
 
     def _follows(self, a: str, b: str) -> bool:
         """Whether ``b`` after ``a`` is how their joined bytes are encoded; ``a`` may be empty."""
@@ -93,6 +96,12 @@ class PrefixCounter:
 
     def counts(self, text: str) -> np.ndarray:
         """Tokens of ``text[:1]``, ``text[:2]`` and so on. A special token counts at its last character."""
+        try:
+            return np.cumsum(np.frombuffer(self.units.joined(text), np.int16), dtype=np.int64)
+        except Irregular:
+            return self._whole(text)
+
+    def _whole(self, text: str) -> np.ndarray:
         parts, total = [], 0
         for i, part in enumerate(self.special.split(text) if self.special else [text]):
             if part:
@@ -102,6 +111,12 @@ class PrefixCounter:
         return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
 
+@cache
+def prefix_counter(path: str) -> PrefixCounter:
+    """The counter of a tokenizer file; a worker process keeps it and what it remembers."""
+    return PrefixCounter(path)
+
+
 def pack_counts(counts: np.ndarray) -> bytes:
     """Counts as compressed differences."""
     return zlib.compress(np.diff(counts, prepend=0).astype("<i2").tobytes(), 1)
@@ -123,7 +138,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``tokenizer`` is the path of a byte-level BPE file. Null and empty texts have no tokens. Rows stay apart.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(tokenizer)
+        counter = prefix_counter(tokenizer)
         for df in frames:
             out = []
             for t in df["text"]:
