@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rectune.llm.common import component_labels, document_key, documents, shingle_hashes, word_hashes
+from rectune.llm.common import FILTER, bit_filter, component_labels, document_key, documents, shingle_hashes, word_hashes
 from rectune.session import materialize
 
 #: Two collections of ``BANDS`` bands with ``DEPTH`` minhashes each. A table for every pair of bands makes
@@ -45,10 +45,13 @@ def _sign(size: int):
     return run
 
 
-def _expand(size: int):
+def _expand(size: int, wanted: np.ndarray):
+    """Shingle sets of the documents whose text hash passes a bit filter."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        flags = np.unpackbits(wanted).astype(bool)
         for df in frames:
-            sets = [shingle_set(t, size) for t in df["text"]]
+            df = df[flags[df["text_hash"].to_numpy(np.int64) & (FILTER - 1)]]
+            sets = [s for t in df["text"] if len(s := shingle_set(t, size))]
             yield pd.DataFrame({"set_id": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
     return run
 
@@ -74,7 +77,7 @@ def _pair(x: Column, y: Column) -> tuple[Column, Column]:
     return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
 
-def _links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _links(members: DataFrame, candidates: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and ``label`` of sets that are linked to another.
 
     ``members`` has a row for each table key of each set, with its size ``n`` and the number ``shared`` of its
@@ -82,7 +85,8 @@ def _links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 
     First every set is compared with the one set of its bucket that has the fewest shingles of its own; in a
     group of copies that links nearly all. Then only sets outside the bucket's main component are
-    compared with the others, if sizes and shared shingles allow a link. No link within a bucket is lost.
+    compared with the others, if sizes and shared shingles allow a link. That join compares whole sets itself and
+    returns links, not candidates. No link within a bucket is lost.
     """
     fits = lambda x, y: _similar(x["n"], y["n"], F.least(x["shared"], y["shared"]), percent)
     centre = F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "set_id", "n", "shared")).alias("centre")
@@ -100,10 +104,20 @@ def _links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     least = member.groupBy("key").agg(F.min("n").alias("least"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     mixed = materialize(least.join(main, "key").select("key", "least", "main"))
     able = member.join(mixed, "key").where(_similar(F.col("n"), F.col("least"), F.col("shared"), percent))
-    x, y = able.where("label != main").alias("x"), able.alias("y")
-    fit = fits({c: F.col(f"x.{c}") for c in ("n", "shared")}, {c: F.col(f"y.{c}") for c in ("n", "shared")})
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")) & fit)
-    more = materialize(_confirm(rest.select(*_pair(F.col("x.set_id"), F.col("y.set_id"))).distinct(), full, percent))
+    able = able.groupBy("set_id").agg(F.first("n").alias("n"), F.first("shared").alias("shared"), F.first("label").alias("label"),
+                                      F.max(F.col("label") != F.col("main")).alias("outside"))
+    able = materialize(able.join(candidates.select("set_id", "rows", "cols"), "set_id").join(full, "set_id"))
+    banded = able.select("*", F.posexplode("rows").alias("band", "value"))
+    x, y = banded.where("outside").alias("x"), banded.alias("y")
+    same = lambda c: F.zip_with(f"x.{c}", f"y.{c}", lambda v, w: v == w)
+    both = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    more = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.value") == F.col("y.value")) & (F.col("x.label") != F.col("y.label"))
+                  & (~F.col("y.outside") | (F.col("x.set_id") < F.col("y.set_id")))
+                  & fits({c: F.col(f"x.{c}") for c in ("n", "shared")}, {c: F.col(f"y.{c}") for c in ("n", "shared")})
+                  # Each pair counts in the first band that it has in common.
+                  & (F.array_position(same("rows"), True) == F.col("x.band") + 1) & F.exists(same("cols"), lambda v: v)
+                  & _similar(F.col("x.n"), F.col("y.n"), both, percent))
+    more = materialize(more.select(*_pair(F.col("x.set_id"), F.col("y.set_id"))))
     return component_labels(nodes, edges.unionByName(more)).select(F.col("node").alias("set_id"), "label")
 
 
@@ -129,14 +143,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     banded = lambda c: _in_company(sets.select("set_id", F.posexplode(c).alias("band", "value")), ["band", "value"]).select("set_id").distinct()
     candidates = materialize(sets.join(banded("rows"), "set_id", "left_semi").join(banded("cols"), "set_id", "left_semi"))
 
-    texts = keyed.join(candidates.select("doc"), "doc", "left_semi").dropDuplicates(["doc"])
-    full = materialize(texts.select("text").mapInPandas(_expand(size), "set_id binary, shingles array<long>"))
+    # The sets of candidates are made again from their texts; the filter keeps most others from being made and moved.
+    wanted = bit_filter(candidates.select("doc.text_hash"))
+    again = keyed.select("doc.text_hash", "text").mapInPandas(_expand(size, wanted), "set_id binary, shingles array<long>")
+    full = materialize(again.join(candidates.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
     shared = _in_company(full.select("set_id", F.explode("shingles").alias("shingle")), ["shingle"]).groupBy("set_id").agg(F.count("*").alias("shared"))
     able = candidates.join(shared, "set_id").where(100 * F.col("shared") >= percent * F.col("n"))
     keys = F.flatten(F.transform("rows", lambda r, i: F.transform("cols", lambda c, j: F.xxhash64(i, r, j, c))))
     members = materialize(able.select("set_id", "n", "shared", F.explode(keys).alias("key")))
 
-    linked = materialize(_links(members, full, percent).join(sets.select("set_id", "doc_id"), "set_id"))
+    linked = materialize(_links(members, candidates, full, percent).join(sets.select("set_id", "doc_id"), "set_id"))
     least = materialize(linked.groupBy("label").agg(F.min("doc_id").alias("component_id")))
     of_set = linked.join(least, "label").select("set_id", "component_id")
     of_set = materialize(sets.select("set_id", "doc_id").join(of_set, "set_id", "left")
