@@ -41,6 +41,9 @@ _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20240131).integers(0, 2**64, 256, np.uint64)
 _VALUES[list(SPACE.encode())] = 0
+_IN_WORD = np.ones(256, np.int8)
+_IN_WORD[list(SPACE.encode())] = 0
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 @cache
@@ -64,10 +67,10 @@ def word_hashes(text: str | None) -> np.ndarray:
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_VALUES[part] * _powers(size, _BASE)[: len(part)], out=sums[1:])
         inside = np.zeros(len(part) + 2, np.int8)
-        inside[1:-1] = (part != 32) & ((part < 9) | (part > 13))
+        inside[1:-1] = _IN_WORD[part]
         edges = np.flatnonzero(np.diff(inside))
         first, last = edges[::2], edges[1::2]
-        value = (sums[last] - sums[first]) * _powers(size, pow(_BASE, -1, 1 << 64))[first]
+        value = (sums[last] - sums[first]) * _powers(size, _INVERSE)[first]
         value = (value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         out.append(value ^ value >> np.uint64(32))
         start = end
@@ -108,6 +111,19 @@ def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.select("node").join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
+#: Bits of the filters that tasks get to leave rows out early: a fixed size, whatever the input.
+FILTER = 1 << 22
+
+
+def bit_filter(hashes: DataFrame) -> np.ndarray:
+    """Packed bits, set at every value of the one 64-bit column, modulo ``FILTER``. Few bits stay unset if values are many."""
+    name = hashes.columns[0]
+    places = hashes.select(F.col(name).bitwiseAND(F.lit(FILTER - 1)).cast("int").alias(name)).distinct().toPandas()[name]
+    flags = np.zeros(FILTER, bool)
+    flags[places.to_numpy(np.int64)] = True
+    return np.packbits(flags)
+
+
 def slices(texts: list, most: int) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into runs of about ``most`` characters; a longer text is a run of its own."""
     start = size = 0

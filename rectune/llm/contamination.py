@@ -16,15 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from rectune.llm.common import document_key, documents, shingle_hashes, word_hashes
+from rectune.llm.common import FILTER, bit_filter, document_key, documents, shingle_hashes, word_hashes
+from rectune.session import materialize
 from rectune.sources.tables import read_table
 
 #: Walks, and steps sampled from each. Of items at the largest allowed distance, these find over 99 in 100.
 WALKS, SAMPLED = 32, 2
 #: Edits allowed for each hundred words of an item; items of fewer words than ``SHORTEST`` are left out.
 EDITS, SHORTEST = 20, 5
-#: Bits of the filters that tasks get: a fixed size, whatever the number of items.
-FILTER = 1 << 22
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,7 +51,9 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, c: int) -> np.ndarray:
     for step in range(int(sampled.max()) + 1):
         here = padded[at]
         for times in range(SAMPLED):
-            keys = np.where(sampled[:, times] == step, (keys ^ here) * _ODD ^ keys >> np.uint64(29), keys)
+            noting = np.flatnonzero(sampled[:, times] == step)
+            if len(noting):
+                keys[:, noting] = (keys[:, noting] ^ here[:, noting]) * _ODD ^ keys[:, noting] >> np.uint64(29)
         at = at + (((here ^ salts[step]) * _ODD) >> np.uint64(63)).astype(np.int64)
     return keys
 
@@ -60,6 +61,8 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, c: int) -> np.ndarray:
 def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     """Fewest edits between an item and any beginning of a window, and how long that beginning is (bit-parallel)."""
     m, places = len(item), {}
+    if np.array_equal(item, window[:m]):
+        return 0, m
     for i, w in enumerate(item.tolist()):
         places[w] = places.get(w, 0) | 1 << i
     mask, top, up, down, score, best = (1 << m) - 1, 1 << (m - 1), (1 << m) - 1, 0, m, (m, 0)
@@ -82,17 +85,11 @@ def _prepare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = word_hashes(text)
             if len(words) >= SHORTEST:
                 c = len(words).bit_length()
-                out.append((item, c, words.view(np.int64), (shingle_hashes(words, size_class(c)[0]) % np.uint64(FILTER)).astype(np.int32),
+                out.append((item, c, words.view(np.int64), shingle_hashes(words, size_class(c)[0]).view(np.int64),
                             walk_keys(words, np.zeros(1, np.int64), c)[0].view(np.int64)))
         yield pd.DataFrame(out, columns=["item_id", "c", "item", "grams", "keys"])
 
 
-def _bits(places: list[int]) -> np.ndarray:
-    flags = np.zeros(FILTER, bool)
-    flags[places] = True
-    return np.packbits(flags)
-
-
 def _windows(grams: dict[int, np.ndarray], keys: np.ndarray):
     """Windows of documents that may hold an item, with those of their keys that some item may have.
 
@@ -133,7 +130,8 @@ def _verify(item: pd.Series, words: pd.Series) -> pd.DataFrame:
     pairs = [(i.tobytes(), w.tobytes()) for i, w in zip(item, words)]
     for pair, i, w in zip(pairs, item, words):
         if pair not in known:
-            known[pair] = edit_distance(i, w)
+            # A longer beginning would take more edits than are allowed.
+            known[pair] = edit_distance(i, w[: len(i) + allowed(len(i))])
     return pd.DataFrame([known[p] for p in pairs], columns=["edits", "n_words"])
 
 
@@ -149,13 +147,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
-    items = benchmark.select("item_id", "text").mapInPandas(_prepare, f"item_id {item_kind}, c int, item array<long>, grams array<int>, keys array<long>")
-    grams = items.select("c", F.explode("grams").alias("bit")).groupBy("c").agg(F.collect_set("bit").alias("bits")).collect()
+    items = benchmark.select("item_id", "text").mapInPandas(_prepare, f"item_id {item_kind}, c int, item array<long>, grams array<long>, keys array<long>")
+    items = materialize(items)
+    # One class for each doubling of the number of words.
+    classes = [r.c for r in items.select("c").distinct().collect()]
+    grams = {c: bit_filter(items.where(F.col("c") == c).select(F.explode("grams").alias("gram"))) for c in classes}
     keyed = items.select("item_id", "item", F.explode("keys").alias("key"))
-    # Reading a key without its sign, as the tasks do, leaves the lower bits as they are.
-    bits = [r.bit for r in keyed.select(F.col("key").bitwiseAND(F.lit(FILTER - 1)).alias("bit")).distinct().collect()]
     windows = docs.select(document_key(docs).alias("doc"), "text").mapInPandas(
-        _windows({r.c: _bits(r.bits) for r in grams}, _bits(bits)),
+        _windows(grams, bit_filter(keyed.select("key"))),
         f"doc struct<doc_id:{kind},text_hash:bigint>, start int, words array<long>, keys array<long>")
     pairs = windows.select("doc", "start", "words", F.explode("keys").alias("key")).join(keyed, "key")
     found = pairs.select("doc", "start", "item_id", F.size("item").alias("size"), _verify("item", "words").alias("match"))

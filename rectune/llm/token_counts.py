@@ -16,23 +16,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rectune.llm.common import documents
-from rectune.llm.units import Irregular, UnitCache
+from rectune.llm.units import PIECES, Irregular, UnitCache, byte_letters
 
-#: How byte-level BPE vocabularies of this family cut a text before merging.
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Runs of white space before a word: the cut at their end falls elsewhere if the text ends there.
 INNER_SPACE = regex.compile(r"\s{2,}(?=\S)")
 TOKENIZER = "byte_bpe_50k.json"
 CACHE = 500_000
 
 
-def _byte_letters() -> list[str]:
-    """The letter that stands for each byte in the vocabulary: itself if printable, else the next from U+0100 on."""
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    other = iter(range(256, 512))
-    return [chr(b if b in shown else next(other)) for b in range(256)]
-
-
 class PrefixCounter:
     """Exact token counts of all prefixes by dynamic programming over token ends.
 
@@ -43,14 +34,14 @@ class PrefixCounter:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.vocabulary = {t for t in self.tokenizer.get_vocab() if t not in special}
         self.longest = max(map(len, self.vocabulary))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.pieces: dict[str, bytes] = {}
-        self.units = UnitCache(lambda unit: np.diff(self._whole(unit), prepend=0).astype(np.int16).tobytes())
+        self.units = UnitCache(self._unit_steps, CACHE)
 
     def _follows(self, a: str, b: str) -> bool:
         """Whether ``b`` after ``a`` is how their joined bytes are encoded; ``a`` may be empty."""
@@ -87,6 +78,11 @@ class PrefixCounter:
                 self.pieces[piece] = steps
         return steps
 
+    def _unit_steps(self, unit: str) -> bytes:
+        if INNER_SPACE.search(unit) or self.special and self.special.search(unit):
+            return np.diff(self._whole(unit), prepend=0).astype(np.int16).tobytes()
+        return b"".join(map(self._steps, PIECES.findall(unit)))
+
     def _segment(self, text: str) -> np.ndarray:
         counts = np.cumsum(np.frombuffer(b"".join(map(self._steps, PIECES.findall(text))), np.int16), dtype=np.int64)
         for m in INNER_SPACE.finditer(text):

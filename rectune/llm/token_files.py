@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rectune.llm.common import documents, slices
-from rectune.llm.units import Irregular, UnitCache
+from rectune.llm.units import PIECES, Irregular, UnitCache, byte_letters
 from rectune.session import output_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -35,7 +36,17 @@ def encoder(path: str) -> Callable[[str | None], np.ndarray]:
     """Ids of a text as 32-bit integers, with the end id. A worker process keeps its encoder and what that remembers."""
     tokenizer = Tokenizer.from_file(path)
     whole = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    units, end = UnitCache(whole), np.array([END], "<u4").tobytes()
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    letters, end = byte_letters(), np.array([END], "<u4").tobytes()
+
+    def short(unit: str) -> bytes:
+        """The same for a few words, without what the library prepares for a whole text."""
+        if any(x in unit for x in special):
+            return whole(unit)
+        pieces = [p.encode().decode("latin-1").translate(letters) for p in PIECES.findall(unit)]
+        return array("I", [t.id for p in pieces for t in tokenizer.model.tokenize(p)]).tobytes()
+
+    units = UnitCache(short)
 
     def encode(text: str | None) -> np.ndarray:
         try:

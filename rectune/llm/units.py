@@ -4,6 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import regex
+
+#: How byte-level BPE vocabularies of this family cut a text before merging.
+PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in such a vocabulary: itself if printable, else the next from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    other = iter(range(256, 512))
+    return {b: chr(b if b in shown else next(other)) for b in range(256)}
+
 
 class Irregular(Exception):
     """A text whose white space doesn't allow to cut it this way."""
@@ -17,7 +29,7 @@ class UnitCache(dict):
     another. Texts with other white space raise ``Irregular``. Starts afresh when it grows large.
     """
 
-    def __init__(self, result: Callable[[str], bytes], most: int = 700_000):
+    def __init__(self, result: Callable[[str], bytes], most: int = 1_000_000):
         self.result, self.most = result, most
 
     def __missing__(self, unit: str) -> bytes:
