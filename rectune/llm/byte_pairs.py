@@ -1,7 +1,6 @@
 """Byte-level BPE as a join: each distinct piece of the corpus is encoded once.
 
-Values of a run of documents are dealt out as (value, places) rows, joined to a table by value, and put
-back by place. Encoding deals out pieces of text, decoding token ids.
+The pieces of a run of documents are dealt out as (piece, places) rows, joined to their ids, and put back by place.
 """
 
 from __future__ import annotations
@@ -19,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rectune.llm.common import documents, slices
-from rectune.session import materialize
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-#: Characters or ids of the documents that are dealt out and put back together.
+#: Characters of the documents that are dealt out and put back together.
 RUN = 1 << 20
 
 
@@ -32,8 +30,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-def _deal(values_of: Callable, value: str) -> Callable:
-    """Rows (run, value, places) of each run of documents, and one row with the run's ids and lengths.
+def _deal(pieces_of: Callable) -> Callable:
+    """Rows (run, piece, places) of each run of documents, and one row with the run's ids and lengths.
 
     A run is named by the partition and its number in it, so the input must be a table that reads the same again.
     """
@@ -42,35 +40,29 @@ def _deal(values_of: Callable, value: str) -> Callable:
         for df in frames:
             ids, items = df.iloc[:, 0].tolist(), df.iloc[:, 1].tolist()
             for start, end in slices(items, RUN):
-                lists = [values_of(x) for x in items[start:end]]
-                codes, distinct = pd.factorize(np.concatenate([np.asarray(x, object if value == "piece" else np.int32) for x in lists]))
+                lists = [pieces_of(x) for x in items[start:end]]
+                codes, distinct = pd.factorize(np.concatenate([np.asarray(x, object) for x in lists]))
                 order, sizes = np.argsort(codes, kind="stable").astype("<i4"), np.bincount(codes, minlength=len(distinct))
                 ends = np.cumsum(sizes)
                 places = [order[a:b].tobytes() for a, b in zip(ends - sizes, ends)]
-                yield pd.DataFrame({"run": number, value: distinct, "places": places, "ids": None, "lengths": None})
-                head = {"run": number, value: None, "places": None, "ids": [None if pd.isna(i) else int(i) for i in ids[start:end]],
+                yield pd.DataFrame({"run": number, "piece": distinct, "places": places, "ids": None, "lengths": None})
+                head = {"run": number, "piece": None, "places": None, "ids": [None if pd.isna(i) else int(i) for i in ids[start:end]],
                         "lengths": np.array([len(x) for x in lists], np.int32)}
-                yield pd.DataFrame([head]).astype({value: object})
+                yield pd.DataFrame([head])
                 number += 1
     return run
 
 
-def _put_back(columns: dict[str, tuple[str, Callable[[list], object]]]) -> Callable:
-    """Put the values of one run back into place and cut them into documents.
-
-    ``columns``: for each result, the column of the values and what makes a document's value of its list.
-    """
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        is_head = rows["places"].isna()
-        head, rows = rows[is_head].iloc[0], rows[~is_head]
-        ends, out = np.cumsum(head["lengths"]), {"doc_id": pd.array(head["ids"], "Int64")}
-        for name, (source, join) in columns.items():
-            values = np.empty(int(ends[-1]), object)
-            for value, places in zip(rows[source], rows["places"]):
-                values[np.frombuffer(places, "<i4")] = value
-            out[name] = [join(values[e - n : e].tolist()) for e, n in zip(ends, head["lengths"])]
-        return pd.DataFrame(out)
-    return run
+def _put_back(rows: pd.DataFrame) -> pd.DataFrame:
+    """Put the ids of one run's pieces back into place and cut them into documents."""
+    is_head = rows["places"].isna()
+    head, rows = rows[is_head].iloc[0], rows[~is_head]
+    ends = np.cumsum(head["lengths"])
+    values = np.empty(int(ends[-1]), object)
+    for value, places in zip(rows["value"], rows["places"]):
+        values[np.frombuffer(places, "<i4")] = value
+    ids = [np.frombuffer(b"".join(values[e - n : e].tolist()), "<i4") for e, n in zip(ends, head["lengths"])]
+    return pd.DataFrame({"doc_id": pd.array(head["ids"], "Int64"), "ids": ids})
 
 
 def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
@@ -81,8 +73,8 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
     ids. Every row is encoded by itself, also where ids repeat or are null.
     """
     cut = regex.compile(pattern)
-    dealt = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        _deal(lambda t: cut.findall(t or ""), "piece"), "run long, piece string, places binary, ids array<long>, lengths array<int>"))
+    dealt = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        _deal(lambda t: cut.findall(t or "")), "run long, piece string, places binary, ids array<long>, lengths array<int>")
 
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # The pieces are cut already: each is merged as a whole.
@@ -92,20 +84,23 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
 
     pieces = dealt.where("piece is not null").select("piece").distinct().mapInPandas(look_up, "piece string, value binary")
     joined = dealt.join(pieces, "piece", "left").select("run", "value", "places", "ids", "lengths")
-    return joined.groupBy("run").applyInPandas(
-        _put_back({"ids": ("value", lambda v: np.frombuffer(b"".join(v), "<i4"))}), "doc_id long, ids array<int>")
+    return joined.groupBy("run").applyInPandas(_put_back, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
-    """``encoded`` with ``bytes``, the bytes of its ``ids``, looked up in the table of tokens, which has one row a rank."""
-    spark = encoded.sparkSession
-    table = spark.createDataFrame([(i, bytearray(t)) for t, i in read_ranks(ranks).items()], "token int, value binary")
-    dealt = encoded.select("doc_id", "ids").mapInPandas(
-        _deal(lambda ids: ids, "token"), "run long, token int, places binary, ids array<long>, lengths array<int>")
-    # The vocabulary bounds the table, whatever the corpus.
-    joined = dealt.join(F.broadcast(table), "token", "left").select("run", "token", "value", "places", "ids", "lengths")
-    return joined.groupBy("run").applyInPandas(
-        _put_back({"ids": ("token", lambda v: np.array(v, np.int32)), "bytes": ("value", b"".join)}), "doc_id long, ids array<int>, bytes binary")
+    """``doc_id``, ``ids`` and ``bytes``: the bytes that each document's ids stand for.
+
+    The vocabulary bounds the table of tokens, whatever the corpus, so each task joins it to its own ids.
+    """
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokens = read_ranks(ranks)
+        table = np.empty(max(tokens.values()) + 1, object)
+        for token, rank in tokens.items():
+            table[rank] = token
+        for df in frames:
+            yield df.assign(bytes=[b"".join(table[ids].tolist()) for ids in df["ids"]])
+
+    return encoded.select("doc_id", "ids").mapInPandas(run, "doc_id long, ids array<int>, bytes binary")
 
 
 def byte_pair_round_trip(docs: DataFrame, ranks: str | None = None) -> DataFrame:
