@@ -47,7 +47,9 @@ class CodeModel:
 
     def __init__(self, langs: list[str], counts: np.ndarray):
         """``counts``: n-grams by language and bucket. Languages count alike, however many documents they have."""
-        self.langs, self.codes = langs, codewords(len(langs))
+        self.langs, self.codes = langs, codewords(max(1, len(langs)))
+        if not langs:
+            counts = np.zeros((1, BUCKETS))
         p = (counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)
         side = lambda s: np.log(np.stack([p[self.codes[:, b] == s].mean(0) if (self.codes[:, b] == s).any() else p.mean(0) for b in range(self.codes.shape[1])]))
         weights = side(1) - side(-1)
