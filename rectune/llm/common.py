@@ -41,8 +41,8 @@ _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20240131).integers(0, 2**64, 256, np.uint64)
 _VALUES[list(SPACE.encode())] = 0
-_IN_WORD = np.ones(256, np.int8)
-_IN_WORD[list(SPACE.encode())] = 0
+#: 0 for each separator byte, else 1.
+_IN_WORD = bytes(b not in SPACE.encode() for b in range(256))
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
@@ -67,7 +67,7 @@ def word_hashes(text: str | None) -> np.ndarray:
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_VALUES[part] * _powers(size, _BASE)[: len(part)], out=sums[1:])
         inside = np.zeros(len(part) + 2, np.int8)
-        inside[1:-1] = _IN_WORD[part]
+        inside[1:-1] = np.frombuffer(raw[start:end].translate(_IN_WORD), np.int8)
         edges = np.flatnonzero(np.diff(inside))
         first, last = edges[::2], edges[1::2]
         value = (sums[last] - sums[first]) * _powers(size, _INVERSE)[first]

@@ -104,7 +104,7 @@ def _windows(grams: dict[int, np.ndarray], keys: np.ndarray):
             out = []
             for doc, text in zip(df["doc"], df["text"]):
                 words = word_hashes(text)
-                grams_of = {q: shingle_hashes(words, q) % np.uint64(FILTER) for q in sizes}
+                grams_of = {q: shingle_hashes(words, q) & np.uint64(FILTER - 1) for q in sizes}
                 seen = {q: np.count_nonzero(any_class[q][g]) for q, g in grams_of.items()}
                 for c, flags in has.items():
                     q, enough, span, _ = size_class(c)
@@ -116,7 +116,7 @@ def _windows(grams: dict[int, np.ndarray], keys: np.ndarray):
                     for first in range(0, len(starts), 10_000):
                         some = starts[first : first + 10_000]
                         found = walk_keys(words, some, c)
-                        passed = known[found % np.uint64(FILTER)]
+                        passed = known[found & np.uint64(FILTER - 1)]
                         out += [(doc, int(s), words[s : s + span].view(np.int64), k[p].view(np.int64))
                                 for s, k, p in zip(some, found, passed) if p.any()]
             yield pd.DataFrame(out, columns=["doc", "start", "words", "keys"])
