@@ -48,25 +48,12 @@ class AlsParams:
 
 
 def _checkpoint_interval(spark, params: AlsParams) -> int:
-    try:
-        checkpoint_dir(spark)
-        return params.checkpoint_interval
-    except RuntimeError:
-        return -1
+    checkpoint_dir(spark)
+    return params.checkpoint_interval
 
 
-HIGH_RANK = 32
-
-
-def default_blocks(spark, rank: int = 10) -> int:
-    """Block count from the cluster's default parallelism, fixed for a given cluster and rank.
-
-    Work per rating grows with ``rank ** 2``: high-rank fits are compute-bound and use a block per
-    core, low-rank fits are bound by per-task overhead and use half as many. Either way a rerun on
-    the same cluster repeats the factors.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return max(2, cores if rank >= HIGH_RANK else cores // 2)
+#: Blocks of users and of items. Other counts give slightly other factors, so this doesn't follow the cluster.
+DEFAULT_BLOCKS = 8
 
 
 def fit_als(train: DataFrame, params: AlsParams = AlsParams(), user_col="user_id", item_col="item_id",
@@ -74,9 +61,9 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams(), user_col="user_id
     """Fit one ALS model on ``(user_id int, item_id int, rating double)`` rows.
 
     Empty input, NULL or NaN ratings and ids beyond 32 bits make the fit fail, as in Spark. Block
-    counts left as ``None`` take ``default_blocks``.
+    counts left as ``None`` take ``DEFAULT_BLOCKS``.
     """
-    blocks = default_blocks(train.sparkSession, params.rank)
+    blocks = DEFAULT_BLOCKS
     als = ALS(
         rank=params.rank,
         maxIter=params.max_iter,

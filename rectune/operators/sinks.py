@@ -68,11 +68,18 @@ def record_path(run_dir: str, kind: str, dataset: str, group_id: int) -> str:
 
 
 def write_metric_record(record: DataFrame, run_dir: str, dataset: str, group_id: int) -> None:
-    """Write one trial's record (text and Parquet) unless it already exists."""
-    parquet_path = record_path(run_dir, "results", dataset, group_id)
-    record.coalesce(1).write.mode("ignore").parquet(parquet_path)
-    stored = record.sparkSession.read.parquet(parquet_path)
-    metric_lines(stored).coalesce(1).write.mode("ignore").text(record_path(run_dir, "metrics", dataset, group_id))
+    """Write one trial's record, as text and last as Parquet, unless it is there already and complete."""
+    spark, result, text = record.sparkSession, *(record_path(run_dir, kind, dataset, group_id) for kind in ("results", "metrics"))
+    if is_complete(spark, result):
+        return
+    if not is_complete(spark, text):
+        metric_lines(record).coalesce(1).write.mode("append").text(text)
+    record.coalesce(1).write.mode("append").parquet(result)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder has finished; one that was stopped leaves no success file."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
