@@ -1,28 +1,39 @@
-"""Byte-level BPE as a join: each distinct piece of the corpus is encoded once.
+"""Byte-level BPE as a shuffle of words: each distinct word of the corpus is encoded once.
 
-The pieces of a run of documents are dealt out as (piece, places) rows, joined to their ids, and put back by place.
+The words of a run of documents are dealt out by hash, so that equal words of all runs meet in one task; their ids
+go back to the run, where the places of the words put them in order. Lists of words, ids and places travel packed.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rectune.llm.common import documents, slices
+from rectune.llm.common import documents
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-#: Characters of the documents that are dealt out and put back together.
-RUN = 1 << 20
+#: Bytes of text whose words are dealt out and put back together; a longer text is in a run of its own size.
+RUN = 1 << 22
+#: Words whose ids a task remembers.
+REMEMBERED = 1_000_000
+#: White space other than single spaces and line ends between words. ``PATTERN`` cuts all other texts before each space and line end.
+OTHER_SPACE = r"[ \n][ \n]|\A[ \n]|[ \n]\z|[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -30,61 +41,122 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-def _deal(pieces_of: Callable) -> Callable:
-    """Rows (run, piece, places) of each run of documents, and one row with the run's ids and lengths.
+@cache
+def encoding(path: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+
+
+@cache
+def token_table(path: str) -> np.ndarray:
+    """The bytes of each token, by id."""
+    tokens = read_ranks(path)
+    table = np.empty(max(tokens.values()) + 1, object)
+    for token, rank in tokens.items():
+        table[rank] = token
+    return table
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers: all lowest bytes first, as they compress better so."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of all texts, the order in which texts were taken, and the number of words of each.
+
+    A word is written with its line end, without its space, or after a tab if it has neither or is a piece of
+    a text with other white space.
+    """
+    other = pc.match_substring_regex(texts, OTHER_SPACE)
+    plain = pc.binary_join_element_wise("\t", texts.filter(pc.invert(other)), "")
+    plain = pc.split_pattern(pc.replace_substring(plain, "\n", " \n"), " ")
+    cut = regex.compile(PATTERN)
+    pieces = [["\t" + p for p in cut.findall(t)] for t in texts.filter(other).to_pylist()]
+    words = pa.concat_arrays([plain.flatten(), pa.array([p for ps in pieces for p in ps], texts.type)])
+    order = np.argsort(other.to_numpy(zero_copy_only=False), kind="stable")
+    return words, order, np.r_[pc.list_value_length(plain).to_numpy(zero_copy_only=False), [len(p) for p in pieces]].astype(np.int32)
+
+
+def _deal(buckets: int, places: bool) -> Callable:
+    """For each run of documents its distinct words by bucket, or with ``places`` one row that tells how to put them in order.
 
     A run is named by the partition and its number in it, so the input must be a table that reads the same again.
     """
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for df in frames:
-            ids, items = df.iloc[:, 0].tolist(), df.iloc[:, 1].tolist()
-            for start, end in slices(items, RUN):
-                lists = [pieces_of(x) for x in items[start:end]]
-                codes, distinct = pd.factorize(np.concatenate([np.asarray(x, object) for x in lists]))
-                order, sizes = np.argsort(codes, kind="stable").astype("<i4"), np.bincount(codes, minlength=len(distinct))
-                ends = np.cumsum(sizes)
-                places = [order[a:b].tobytes() for a, b in zip(ends - sizes, ends)]
-                yield pd.DataFrame({"run": number, "piece": distinct, "places": places, "ids": None, "lengths": None})
-                head = {"run": number, "piece": None, "places": None, "ids": [None if pd.isna(i) else int(i) for i in ids[start:end]],
-                        "lengths": np.array([len(x) for x in lists], np.int32)}
-                yield pd.DataFrame([head])
+        for batch in batches:
+            ids, texts = batch.column(0), batch.column(1).fill_null("")
+            at = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // RUN
+            edges = np.flatnonzero(np.diff(at, prepend=-1, append=-1))
+            for start, end in zip(edges, edges[1:]):
+                words, order, counts = _words(texts.slice(start, end - start))
+                coded = words.dictionary_encode()
+                distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+                bucket = (pd.util.hash_array(distinct, categorize=False) % np.uint64(buckets)).astype(np.int32)
+                by_bucket = np.argsort(bucket, kind="stable")
+                if places:
+                    place = np.empty(len(distinct), np.int32)
+                    place[by_bucket] = np.arange(len(distinct))
+                    row = {"run": [number], "doc_ids": [ids.slice(start, end - start).take(pa.array(order)).to_pylist()],
+                           "counts": [counts], "places": [pack_numbers(place[coded.indices.to_numpy()])]}
+                    yield pa.RecordBatch.from_pydict(row, pa.schema(
+                        {"run": pa.int64(), "doc_ids": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "places": pa.binary()}))
+                else:
+                    used, first = np.unique(bucket[by_bucket], return_index=True)
+                    lists = [json.dumps(w.tolist(), ensure_ascii=False).encode() for w in np.split(distinct[by_bucket], first[1:])]
+                    yield pa.RecordBatch.from_pydict({"run": np.full(len(used), number), "bucket": used, "words": list(map(zstandard.compress, lists))})
                 number += 1
     return run
 
 
-def _put_back(rows: pd.DataFrame) -> pd.DataFrame:
-    """Put the ids of one run's pieces back into place and cut them into documents."""
-    is_head = rows["places"].isna()
-    head, rows = rows[is_head].iloc[0], rows[~is_head]
-    ends = np.cumsum(head["lengths"])
-    values = np.empty(int(ends[-1]), object)
-    for value, places in zip(rows["value"], rows["places"]):
-        values[np.frombuffer(places, "<i4")] = value
-    ids = [np.frombuffer(b"".join(values[e - n : e].tolist()), "<i4") for e, n in zip(ends, head["lengths"])]
-    return pd.DataFrame({"doc_id": pd.array(head["ids"], "Int64"), "ids": ids})
+def _put_back(run: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
+    """Put the ids of one run's words in order and cut them into documents."""
+    encoded, run = encoded.sort_values("bucket"), run.iloc[0]
+    sizes = np.concatenate([unpack_numbers(s) for s in encoded["sizes"]]).astype(np.int64)
+    values = np.concatenate([unpack_numbers(i) for i in encoded["ids"]])
+    places = unpack_numbers(run["places"])
+    taken = sizes[places]
+    ends = np.cumsum(taken)
+    # Each word's ids lie together: shift a running number to where they start.
+    ids = values[np.repeat((np.cumsum(sizes) - sizes)[places] - (ends - taken), taken) + np.arange(ends[-1])]
+    cuts = ends[np.cumsum(run["counts"]) - 1]
+    return pd.DataFrame({"doc_id": pd.array([None if pd.isna(i) else int(i) for i in run["doc_ids"]], "Int64"), "ids": np.split(ids, cuts[:-1])})
 
 
-def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks: str) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of every text, as the rank file at ``ranks`` gives them.
 
-    ``docs`` must read the same again (a table, or the result of a checkpoint). Texts are cut by
-    ``pattern``; the distinct pieces of the whole corpus are encoded once each. Null and empty texts have no
+    ``docs`` must read the same again (a table, or the result of a checkpoint). Texts are cut by ``PATTERN``; equal
+    words meet in one task, which encodes them once as long as it remembers them. Null and empty texts have no
     ids. Every row is encoded by itself, also where ids repeat or are null.
     """
-    cut = regex.compile(pattern)
-    dealt = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        _deal(lambda t: cut.findall(t or "")), "run long, piece string, places binary, ids array<long>, lengths array<int>")
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
 
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The pieces are cut already: each is merged as a whole.
-        whole = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=read_ranks(ranks), special_tokens={})
+        encoder, known = encoding(ranks), {}
         for df in frames:
-            yield pd.DataFrame({"piece": df["piece"], "value": [np.array(whole.encode_ordinary(p), "<i4").tobytes() for p in df["piece"]]})
-
-    pieces = dealt.where("piece is not null").select("piece").distinct().mapInPandas(look_up, "piece string, value binary")
-    joined = dealt.join(pieces, "piece", "left").select("run", "value", "places", "ids", "lengths")
-    return joined.groupBy("run").applyInPandas(_put_back, "doc_id long, ids array<int>")
+            sizes, ids = [], []
+            for packed in df["words"]:
+                words = json.loads(zstandard.decompress(packed))
+                if len(known) > REMEMBERED:
+                    known.clear()
+                for w in words:
+                    if w not in known:
+                        known[w] = array("i", encoder.encode_ordinary(w[1:] if w[0] == "\t" else w if w[0] == "\n" else " " + w)).tobytes()
+                found = [known[w] for w in words]
+                sizes.append(pack_numbers(np.fromiter(map(len, found), np.int32, len(found)) // 4))
+                ids.append(pack_numbers(np.frombuffer(b"".join(found), np.int32)))
+            yield pd.DataFrame({"run": df["run"], "bucket": df["bucket"], "sizes": sizes, "ids": ids})
+
+    words = docs.mapInArrow(_deal(buckets, places=False), "run long, bucket int, words binary")
+    encoded = words.repartitionById(buckets, "bucket").mapInPandas(look_up, "run long, bucket int, sizes binary, ids binary")
+    runs = docs.mapInArrow(_deal(buckets, places=True), "run long, doc_ids array<long>, counts array<int>, places binary")
+    return runs.groupBy("run").cogroup(encoded.groupBy("run")).applyInPandas(_put_back, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -93,10 +165,7 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     The vocabulary bounds the table of tokens, whatever the corpus, so each task joins it to its own ids.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = read_ranks(ranks)
-        table = np.empty(max(tokens.values()) + 1, object)
-        for token, rank in tokens.items():
-            table[rank] = token
+        table = token_table(ranks)
         for df in frames:
             yield df.assign(bytes=[b"".join(table[ids].tolist()) for ids in df["ids"]])
 
