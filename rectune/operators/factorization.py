@@ -6,13 +6,12 @@ Seeds *and* block counts are fixed so a rerun repeats the factors. ALS does its
 shuffles, so inputs are not repartitioned first. Cold test pairs (user or item unseen in training)
 give no prediction row (``coldStartStrategy="drop"``).
 
-Several named datasets are fitted together when the fit is explicit: a user's normal equation
-only involves the items it rated and an item's only its raters, so a matrix made of disjoint
-per-dataset blocks decouples exactly. Each dataset's ids are shifted into their own range of the
-32-bit id space, one ALS job fits all blocks (using the whole cluster once instead of running
-small jobs one after another), and the factors are shifted back. Implicit fits couple every item
-through the ``Y^T Y`` term, so they are fitted per dataset; those independent jobs can run
-concurrently from a small thread pool. The dataset list itself is tiny metadata.
+Each named dataset is fitted by itself, so its factors depend on its own rows and settings only; the
+independent jobs run concurrently from a small thread pool. The dataset list itself is tiny metadata.
+
+Implicit fits see positive ratings only: others carry no preference and no extra confidence. For an id without
+positive ratings the exact solution is the zero vector, which is added afterwards. (Such ids have no
+regularisation, so at high ranks their equations would be singular.)
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rectune.session import checkpoint_dir
@@ -87,13 +86,6 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return model.transform(pairs).withColumn("prediction", F.col("prediction").cast("double"))
 
 
-def factor_table(model: ALSModel) -> DataFrame:
-    """``kind ('user' | 'item'), id, features`` rows of a fitted model."""
-    users = model.userFactors.select(F.lit("user").alias("kind"), "id", "features")
-    items = model.itemFactors.select(F.lit("item").alias("kind"), "id", "features")
-    return users.unionByName(items)
-
-
 def dataset_names(df: DataFrame, col: str = "dataset") -> list[str]:
     """The distinct dataset names: a handful of strings, collected to plan per-dataset fits."""
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
@@ -108,20 +100,9 @@ def run_parallel(tasks: Iterable[Callable[[], object]], max_workers: int = 2) ->
         return list(pool.map(lambda t: t(), tasks))
 
 
-def fit_per_dataset(
-    ratings: DataFrame, params: AlsParams, datasets: Sequence[str] | None = None, max_workers: int = 2
-) -> dict[str, ALSModel]:
-    """One model per dataset name, fitted on that dataset's rows."""
-    names = list(datasets) if datasets is not None else dataset_names(ratings)
-    models = run_parallel(
-        [lambda d=d: fit_als(ratings.where(F.col("dataset") == d), params) for d in names], max_workers
-    )
-    return dict(zip(names, models))
-
-
 @dataclass
-class FittedDatasets:
-    """Factors of one or more datasets: ``dataset, id, features`` tables and a scorer."""
+class Fitted:
+    """Factors of one or more datasets (with a ``dataset`` column if named) and a scorer that drops cold rows."""
 
     user_factors: DataFrame
     item_factors: DataFrame
@@ -132,84 +113,41 @@ class FittedDatasets:
         return (self.user_factors.where(pick).drop("dataset"), self.item_factors.where(pick).drop("dataset"))
 
 
-_INT32_SPAN = 2**31 - 1
-
-
-def _spans(train: DataFrame, col: str, datasets: Sequence[str]) -> list[tuple[str, int, int, int]]:
-    """Per dataset ``(name, lo, hi, offset)`` of an id column; offsets stack the ranges from 0."""
-    rows = {r["dataset"]: (r["lo"], r["hi"]) for r in
-            train.groupBy("dataset").agg(F.min(col).alias("lo"), F.max(col).alias("hi")).collect()}
-    out, offset = [], 0
-    for d in datasets:
-        if d not in rows or rows[d][0] is None:
-            continue
-        lo, hi = int(rows[d][0]), int(rows[d][1])
-        out.append((d, lo, hi, offset))
-        offset += hi - lo + 1
-    return out
-
-
-def _fits_int32(spans) -> bool:
-    return not spans or (spans[-1][3] + spans[-1][2] - spans[-1][1]) < _INT32_SPAN
-
-
-def _encode(col: str, spans) -> Column:
-    """Joint id of ``col`` for its dataset; NULL outside the dataset's training range."""
-    expr = None
-    for d, lo, hi, off in spans:
-        cond = (F.col("dataset") == d) & F.col(col).between(lo, hi)
-        value = (F.col(col).cast("long") - lo + off).cast("int")
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr if expr is not None else F.lit(None).cast("int")
-
-
-def _decode(factors: DataFrame, spans) -> DataFrame:
-    """Joint factor ids back to ``dataset, id``."""
-    name, ident = None, None
-    for d, lo, hi, off in spans:
-        cond = F.col("id").between(off, off + hi - lo)
-        name = F.when(cond, F.lit(d)) if name is None else name.when(cond, F.lit(d))
-        value = (F.col("id").cast("long") - off + lo).cast("int")
-        ident = F.when(cond, value) if ident is None else ident.when(cond, value)
-    return factors.select(name.alias("dataset"), ident.alias("id"), "features")
-
-
-def fit_datasets(
-    train: DataFrame, params: AlsParams, datasets: Sequence[str], max_workers: int = 2
-) -> FittedDatasets:
-    """Fit every dataset of ``train`` (``dataset, user_id, item_id, rating``).
-
-    Explicit fits run as one joint ALS job over disjoint id ranges when the ranges fit in 32 bits;
-    implicit fits (and ranges that do not fit) run one job per dataset.
-    """
-    names = list(datasets)
-    if not params.implicit and len(names) > 1:
-        user_spans, item_spans = _spans(train, "user_id", names), _spans(train, "item_id", names)
-        if _fits_int32(user_spans) and _fits_int32(item_spans):
-            joint = train.select(
-                _encode("user_id", user_spans).alias("user_id"),
-                _encode("item_id", item_spans).alias("item_id"),
-                "rating",
-            )
-            model = fit_als(joint, params)
-
-            def predict_joint(pairs: DataFrame) -> DataFrame:
-                keyed = pairs.withColumn("_u", _encode("user_id", user_spans)).withColumn(
-                    "_i", _encode("item_id", item_spans)
-                ).where(F.col("_u").isNotNull() & F.col("_i").isNotNull())
-                scored = predict(model.setUserCol("_u").setItemCol("_i"), keyed)
-                return scored.drop("_u", "_i")
-
-            return FittedDatasets(_decode(model.userFactors, user_spans), _decode(model.itemFactors, item_spans),
-                                  predict_joint)
-    models = fit_per_dataset(train, params, names, max_workers)
-
-    def predict_each(pairs: DataFrame) -> DataFrame:
-        return union_all([predict(m, pairs.where(F.col("dataset") == d)) for d, m in models.items()])
-
-    users = union_all([m.userFactors.select(F.lit(d).alias("dataset"), "id", "features") for d, m in models.items()])
-    items = union_all([m.itemFactors.select(F.lit(d).alias("dataset"), "id", "features") for d, m in models.items()])
-    return FittedDatasets(users, items, predict_each)
+def fit_ratings(train: DataFrame, params: AlsParams) -> Fitted:
+    """Fit the ``user_id, item_id, rating`` rows of one dataset."""
+    if not params.implicit:
+        model = fit_als(train, params)
+        return Fitted(model.userFactors, model.itemFactors, lambda pairs: predict(model, pairs))
+    positive = train.where(F.col("rating") > 0)
+    model = None if positive.isEmpty() else fit_als(positive, params)
+    users = train.groupBy("user_id").agg(F.max(F.col("rating") > 0).alias("_user_fitted"))
+    items = train.groupBy("item_id").agg(F.max(F.col("rating") > 0).alias("_item_fitted"))
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), params.rank)
+
+    def with_zeros(factors: DataFrame | None, ids: DataFrame) -> DataFrame:
+        rest = ids.where(~F.col(ids.columns[1])).select(F.col(ids.columns[0]).cast("int").alias("id"), zeros.alias("features"))
+        return factors.unionByName(rest) if factors is not None else rest
+
+    def predict_warm(pairs: DataFrame) -> DataFrame:
+        warm = pairs.join(users, "user_id").join(items, "item_id")
+        fitted = F.col("_user_fitted") & F.col("_item_fitted")
+        scored = warm.where(~fitted).withColumn("prediction", F.lit(0.0))
+        if model is not None:
+            scored = scored.unionByName(predict(model, warm.where(fitted)))
+        return scored.select(*pairs.columns, "prediction")
+
+    return Fitted(with_zeros(model and model.userFactors, users), with_zeros(model and model.itemFactors, items), predict_warm)
+
+
+def fit_datasets(train: DataFrame, params: AlsParams, datasets: Sequence[str], max_workers: int = 2) -> Fitted:
+    """Fit every named dataset of ``train`` (``dataset, user_id, item_id, rating``) by itself."""
+    fits = run_parallel([lambda d=d: fit_ratings(train.where(F.col("dataset") == d), params) for d in datasets], max_workers)
+    named = list(zip(datasets, fits))
+    return Fitted(
+        union_all([f.user_factors.select(F.lit(d).alias("dataset"), "id", "features") for d, f in named]),
+        union_all([f.item_factors.select(F.lit(d).alias("dataset"), "id", "features") for d, f in named]),
+        lambda pairs: union_all([f.predict(pairs.where(F.col("dataset") == d)) for d, f in named]),
+    )
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

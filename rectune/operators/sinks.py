@@ -67,14 +67,13 @@ def record_path(run_dir: str, kind: str, dataset: str, group_id: int) -> str:
     return f"{run_dir.rstrip('/')}/{kind}/{dataset}/{group_id}"
 
 
-def write_metric_record(record: DataFrame, run_dir: str, dataset: str, group_id: int) -> None:
-    """Write one trial's record, as text and last as Parquet, unless it is there already and complete."""
+def write_metric_record(record: DataFrame, run_dir: str, dataset: str, group_id: int, replace: bool = False) -> None:
+    """Write one trial's record, as text and last as Parquet. A complete one stays as it is, unless ``replace`` is set."""
     spark, result, text = record.sparkSession, *(record_path(run_dir, kind, dataset, group_id) for kind in ("results", "metrics"))
-    if is_complete(spark, result):
+    if is_complete(spark, result) and not replace:
         return
-    if not is_complete(spark, text):
-        metric_lines(record).coalesce(1).write.mode("append").text(text)
-    record.coalesce(1).write.mode("append").parquet(result)
+    metric_lines(record).coalesce(1).write.mode("overwrite").text(text)
+    record.coalesce(1).write.mode("overwrite").parquet(result)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

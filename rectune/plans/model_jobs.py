@@ -131,7 +131,7 @@ def evaluate_fixed_holdout(spark: SparkSession, tables: str, out_dir: str | None
         F.lit(DEFAULTS.alpha).alias("alpha"),
     )
     for name in names:
-        sinks.write_metric_record(record.where(F.col("dataset") == name), run, name, 0)
+        sinks.write_metric_record(record.where(F.col("dataset") == name), run, name, 0, replace=True)
     return summary
 
 
@@ -196,7 +196,7 @@ def head_holdout_evaluation(spark: SparkSession, tables: str, n: int = 3000) ->
     with _sides(spark, tables) as (train, _, names):
         split = splits.head_split(train, n).persist(StorageLevel.MEMORY_AND_DISK)
         scored = EV.score_holdout(split.where("part = 'train'"), split.where("part = 'test'"), DEFAULTS, names)
-        out = _small(EV.summarize(split.where("part = 'test'"), scored).select(
+        out = _small(EV.summarize(split.where("part = 'test'"), scored, names=names).select(
             "dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn"
         ))
         split.unpersist()
@@ -204,11 +204,19 @@ def head_holdout_evaluation(spark: SparkSession, tables: str, n: int = 3000) ->
 
 
 def padded_holdout_evaluation(spark: SparkSession, tables: str) -> DataFrame:
-    """Fixed holdout with 220 sentinel users added to train (every game) and test (game 90)."""
+    """Fixed holdout with 220 sentinel users added to train (every game) and test (game 90).
+
+    A dataset with a real user in the sentinel range, on either side, fails and has no row.
+    """
     with _sides(spark, tables) as (train, test, names):
+        collisions = padding.sentinel_collisions(train.unionByName(test)).select("dataset").distinct()
+        names = sorted(set(names) - {r.dataset for r in collisions.collect()})
+        if not names:
+            return spark.createDataFrame([], "dataset string, n_test long, n_scored long, mse double, tp long, fp long, fn long, tn long")
+        train, test = train.where(F.col("dataset").isin(names)), test.where(F.col("dataset").isin(names))
         p_train, p_test = padding.pad_train(train), padding.pad_test(test)
         scored = EV.score_holdout(p_train, p_test, DEFAULTS, names)
-        return _small(EV.summarize(p_test, scored).select("dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn"))
+        return _small(EV.summarize(p_test, scored, names=names).select("dataset", "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn"))
 
 
 def evaluate_time_holdout(spark: SparkSession, tables: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:

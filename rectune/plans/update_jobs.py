@@ -4,6 +4,7 @@ sketches, and an incremental keyed merge. DuckDB statements beside the jobs serv
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from rectune.functions.time import utc_date
 from rectune.operators import engagement as E
 from rectune.operators import updates as U
-from rectune.session import materialize, output_dir
+from rectune.operators.sinks import path_exists
+from rectune.session import output_dir
 from rectune.sources import tables as T
 
 UTC = dt.timezone.utc
@@ -184,77 +186,55 @@ def approx_spend_quantiles(spark: SparkSession, tables: str, accuracy: int = 100
 STATE_COLUMNS = ["player_id", "game_id", "update_id", "saving", "login_days", "source", "updated_at"]
 
 
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64("player_id", "game_id"), F.lit(n_buckets)).cast("int")
-
-
 def upsert_spend_state(
-    spark: SparkSession,
-    tables: str,
-    out_dir: str | None = None,
-    n_buckets: int = 16,
-    days_per_merge: int = 7,
-    max_batches: int | None = None,
+    spark: SparkSession, tables: str, out_dir: str | None = None, days_per_merge: int | None = None, max_merges: int | None = None
 ) -> DataFrame:
-    """Merge the feed into a keyed state table, one arrival day (UTC ``received_at``) at a time.
-
-    The state table is partitioned by a hash bucket of the key. Each merge reads only the buckets
-    the batch touches, keeps the latest snapshot per key (later ``updated_at``, ties to the larger
-    ``update_id``), checkpoints the result and overwrites just those buckets (dynamic partition
-    overwrite). Each merged day is recorded in ``progress/``; a rerun resumes after the last
-    recorded day, and re-merging a day changes nothing. ``max_batches`` stops early (for resuming).
-    Returns the state table.
-
-    ``days_per_merge`` daily batches are merged per commit (a backfill of many days would otherwise
-    pay the fixed cost of a commit once per day). The merge keeps the latest snapshot per key, which
-    is associative and idempotent, so the table is the same for any grouping of days; every day is
-    still recorded in ``progress/``. A daily run with one new day merges exactly that day.
+    """Merge the feed, by arrival day (UTC ``received_at``), into a table of each key's latest snapshot.
+
+    A merge reduces its days to one row per key, folds them into the state (later ``updated_at`` wins, ties go to the
+    larger ``update_id``) and writes a new version to ``state/``. Only then does ``progress/`` name that version
+    and its days, so a run stopped at any point leaves the last version in force and the next run goes on
+    from there. The last recorded day is merged again, as more of it may have arrived; that changes nothing else.
+    Earlier versions stay, for readers and for going back, until their owner removes them.
+
+    By default all pending days make one merge; ``days_per_merge`` and ``max_merges`` bound the work of a run.
     """
     out = output_dir(spark, "upsert_spend_state", out_dir, tables)
-    state_path, progress_path = f"{out}/state", f"{out}/progress"
     updates = _updates(spark, tables).select(*STATE_COLUMNS, "received_at")
-    done = _last_day(spark, progress_path)
-    pending = updates.select(utc_date(F.col("received_at")).alias("_day")).distinct()
-    if done is not None:
-        pending = pending.where(F.col("_day") > F.lit(done))
-    days = sorted(r[0] for r in pending.collect())
-    batches = [days[i: i + days_per_merge] for i in range(0, len(days), days_per_merge)]
-    for n, batch_days in enumerate(batches):
-        if max_batches is not None and n >= max_batches:
-            break
-        # A received_at range on literal day bounds reaches the Parquet scan (row-group pruning),
-        # so a merge reads only its own days of the feed. The batch is a run of consecutive pending
-        # days, so days inside the range that are not in it have no arrivals.
-        first, last = batch_days[0], batch_days[-1]
-        start = dt.datetime(first.year, first.month, first.day, tzinfo=UTC)
-        end = dt.datetime(last.year, last.month, last.day, tzinfo=UTC) + dt.timedelta(days=1)
-        batch = updates.where((F.col("received_at") >= _ts(start)) & (F.col("received_at") < _ts(end))).select(*STATE_COLUMNS).withColumn("bucket", _bucket(n_buckets))
-        merged = batch
-        if _exists(spark, state_path):
-            touched = batch.select("bucket").distinct()
-            current = spark.read.parquet(state_path).join(touched, "bucket", "left_semi")
-            merged = current.select(*STATE_COLUMNS, "bucket").unionByName(batch)
-        merged = U.latest_snapshot(merged, STATE_COLUMNS[2:], ("bucket", "player_id", "game_id"))
-        merged = materialize(merged.select(*STATE_COLUMNS, "bucket"))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(state_path))
-        spark.createDataFrame([(d,) for d in batch_days], "day date").write.mode("append").parquet(progress_path)
-    if not _exists(spark, state_path):
-        return spark.createDataFrame([], U.latest_snapshot(updates.select(*STATE_COLUMNS)).schema)
-    return spark.read.parquet(state_path).select(*STATE_COLUMNS)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _last_day(spark: SparkSession, progress_path: str):
-    if not _exists(spark, progress_path):
-        return None
-    return spark.read.parquet(progress_path).agg(F.max("day")).first()[0]
+    number, version, last = _progress(spark, out)
+    arrived = updates if last is None else updates.where(F.col("received_at") >= _day_start(last))
+    days = sorted(r[0] for r in arrived.select(utc_date(F.col("received_at"))).distinct().collect())
+    size = days_per_merge or max(1, len(days))
+    for first in range(0, len(days), size)[:max_merges]:
+        batch = days[first : first + size]
+        # Literal bounds reach the scan, so a merge reads only its own days of the feed.
+        rows = updates.where((F.col("received_at") >= _day_start(batch[0])) & (F.col("received_at") < _day_start(batch[-1] + dt.timedelta(days=1))))
+        merged = rows.select(*STATE_COLUMNS)
+        if version:
+            merged = merged.unionByName(spark.read.parquet(f"{out}/state/{version}"))
+        number, version = number + 1, uuid.uuid4().hex
+        U.latest_snapshot(merged, STATE_COLUMNS[2:]).select(*STATE_COLUMNS).write.parquet(f"{out}/state/{version}")
+        record = spark.createDataFrame([(d, number, version) for d in batch], PROGRESS)
+        record.coalesce(1).write.mode("append").parquet(f"{out}/progress")
+    if not version:
+        return updates.select(*STATE_COLUMNS).limit(0)
+    return spark.read.parquet(f"{out}/state/{version}")
+
+
+PROGRESS = "day date, merge long, version string"
+
+
+def _day_start(day: dt.date):
+    return _ts(dt.datetime(day.year, day.month, day.day, tzinfo=UTC))
+
+
+def _progress(spark: SparkSession, out: str) -> tuple[int, str | None, dt.date | None]:
+    """Number and state version of the last recorded merge, and the last merged day."""
+    if not path_exists(spark, f"{out}/progress"):
+        return 0, None, None
+    done = spark.read.schema(PROGRESS).parquet(f"{out}/progress")
+    number, version, last = done.agg(F.max("merge"), F.max_by("version", "merge"), F.max("day")).first()
+    return number or 0, version, last
 
 
 UPSERT_SPEND_STATE_SQL = "WITH " + _LATEST_SQL.format(src="spend_updates") + """

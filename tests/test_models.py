@@ -224,7 +224,7 @@ def test_ranking_metrics_hand_worked(spark):
     assert math.isclose(r.ndcg_at_2, (ndcg1 + 1 + 0) / 3)
 
 
-def test_joint_explicit_fit_keeps_datasets_apart(spark):
+def test_explicit_fit_keeps_datasets_apart(spark):
     from rectune.operators.factorization import fit_datasets
 
     rows = [("a", u, i, 1.0 if u % 2 == i % 2 else 0.0) for u in range(1, 41) for i in range(1, 9)]
@@ -264,3 +264,35 @@ def test_head_split_matches_brute_force(spark, n):
         for i, (f, line) in enumerate(ordered):
             want[(d, f, line)] = "test" if i < n else "train"
     assert got == want
+
+
+def test_factors_do_not_depend_on_other_datasets(spark):
+    from rectune.operators.factorization import fit_datasets
+
+    rows = [(d, u, i, float((u * i) % 3 == 0)) for d in ("a", "b") for u in range(1, 21) for i in range(1, 9 if d == "a" else 6)]
+    train, params = spark.createDataFrame(rows, RATINGS).coalesce(1), AlsParams(rank=3, max_iter=5)
+    both, alone = fit_datasets(train, params, ["a", "b"]), fit_datasets(train.where("dataset = 'b'"), params, ["b"])
+    factors = [{r.id: list(r.features) for r in f.factors("b")[0].collect()} for f in (both, alone)]
+    assert factors[0].keys() == factors[1].keys()
+    assert all(np.allclose(factors[0][u], factors[1][u], atol=1e-5) for u in factors[0])
+
+
+def test_implicit_fit_scores_ids_without_positive_ratings_as_zero(spark):
+    from rectune.operators.factorization import fit_datasets
+
+    rows = [("a", u, i, float(u % 2 == i % 2 and u != 5)) for u in range(1, 9) for i in range(1, 7)] + [("b", 1, 1, 0.0), ("b", 2, 1, 0.0)]
+    # More factors than items: the equations of user 5 would be singular.
+    fitted = fit_datasets(spark.createDataFrame(rows, RATINGS), AlsParams(rank=12, max_iter=5, implicit=True), ["a", "b"])
+    pairs = spark.createDataFrame([("a", 5, 1, 0.0), ("a", 1, 3, 1.0), ("a", 99, 1, 1.0), ("b", 2, 1, 0.0)], RATINGS)
+    got = {(r.dataset, r.user_id): r.prediction for r in fitted.predict(pairs).collect()}
+    assert got.keys() == {("a", 5), ("a", 1), ("b", 2)}
+    assert got["a", 5] == got["b", 2] == 0 and got["a", 1] > 0.5
+    assert {r.id for r in fitted.factors("a")[0].collect()} == set(range(1, 9))
+
+
+def test_every_planned_dataset_has_a_summary(spark):
+    from rectune.operators.evaluation import evaluate_holdout
+
+    train = spark.createDataFrame([(d, u, i, float(u == i)) for d in ("a", "b") for u in range(1, 5) for i in range(1, 5)], RATINGS)
+    _, summary = evaluate_holdout(train, train.where("dataset = 'a' AND user_id = 1"), AlsParams(rank=2, max_iter=2), ["a", "b"])
+    assert {r.dataset: (r.n_test, r.n_scored, r.tp) for r in summary.collect()}.items() >= {"b": (0, 0, 0)}.items()

@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rectune.plans import update_jobs as J
 from tests.oracle import assert_same_rows, duckdb_over
@@ -63,10 +64,25 @@ def test_approx_quantiles_within_one_percent_of_rank(spark):
 def test_upsert_resumes_and_equals_single_merge(spark, scratch_dir):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     out = os.path.join(scratch_dir, "upsert")
-    J.upsert_spend_state(spark, folder, out, n_buckets=4, days_per_merge=30, max_batches=2)
+    J.upsert_spend_state(spark, folder, out, days_per_merge=30, max_merges=2)
     first = spark.read.parquet(f"{out}/progress").count()
     assert first == 60
-    state = J.upsert_spend_state(spark, folder, out, n_buckets=4, days_per_merge=30)
+    state = J.upsert_spend_state(spark, folder, out)
     assert_same_rows(state, J.UPSERT_SPEND_STATE_SQL, folder)
-    again = J.upsert_spend_state(spark, folder, out, n_buckets=4, days_per_merge=30)
-    assert again.count() == state.count()
+    again = J.upsert_spend_state(spark, folder, out)
+    assert_same_rows(again, J.UPSERT_SPEND_STATE_SQL, folder)
+
+
+def test_upsert_takes_updates_that_arrive_later_on_a_merged_day(spark, scratch_dir):
+    folder, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "feed-state")
+
+    def arrive(*rows):
+        made = spark.createDataFrame(rows, "update_id long, player_id long, game_id long, saving double, login_days int, source string, at string, got string")
+        made.select("*", F.to_timestamp("at").alias("updated_at"), F.to_timestamp("got").alias("received_at")).drop("at", "got").write.mode(
+            "append").parquet(f"{folder}/spend_updates.parquet")
+        return {(r.player_id, r.game_id): r.saving for r in J.upsert_spend_state(spark, folder, out).collect()}
+
+    assert arrive((1, 7, 3, 10.0, 1, "web", "2026-03-01 08:00:00", "2026-03-01 09:00:00")) == {(7, 3): 10.0}
+    # Later on the same day: a newer snapshot, another key, and a late one that is older than the state.
+    assert arrive((2, 7, 3, 20.0, 1, "web", "2026-03-01 12:00:00", "2026-03-01 12:01:00"), (3, 8, 3, 5.0, 1, None, "2026-03-01 12:00:00", "2026-03-01 12:01:00"),
+                  (4, 7, 3, 1.0, 1, "web", "2026-02-20 12:00:00", "2026-03-01 13:00:00")) == {(7, 3): 20.0, (8, 3): 5.0}
