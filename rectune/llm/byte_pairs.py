@@ -29,9 +29,9 @@ from rectune.llm.common import documents
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Bytes of text whose words are dealt out and put back together; a longer text is in a run of its own size.
-RUN = 1 << 22
+RUN = 1 << 21
 #: Words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 #: White space other than single spaces and line ends between words. ``PATTERN`` cuts all other texts before each space and line end.
 OTHER_SPACE = r"[ \n][ \n]|\A[ \n]|[ \n]\z|[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
