@@ -113,6 +113,10 @@ def _deal(buckets: int, places: bool) -> Callable:
     return run
 
 
+def _token_bytes(ids: pd.Series, table: np.ndarray) -> list[bytes]:
+    return [b"".join(table[i].tolist()) for i in ids]
+
+
 def _put_back(run: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
     """Put the ids of one run's words in order and cut them into documents."""
     encoded, run = encoded.sort_values("bucket"), run.iloc[0]
@@ -127,9 +131,11 @@ def _put_back(run: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": pd.array([None if pd.isna(i) else int(i) for i in run["doc_ids"]], "Int64"), "ids": np.split(ids, cuts[:-1])})
 
 
-def encode(docs: DataFrame, ranks: str) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, with_bytes: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of every text, as the rank file at ``ranks`` gives them.
 
+    ``with_bytes`` also decodes the ids, as ``decode`` does, in the tasks that hold them anyway.
+
     ``docs`` must read the same again (a table, or the result of a checkpoint). Texts are cut by ``PATTERN``; equal
     words meet in one task, which encodes them once as long as it remembers them. Null and empty texts have no
     ids. Every row is encoded by itself, also where ids repeat or are null.
@@ -156,7 +162,15 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
     words = docs.mapInArrow(_deal(buckets, places=False), "run long, bucket int, words binary")
     encoded = words.repartitionById(buckets, "bucket").mapInPandas(look_up, "run long, bucket int, sizes binary, ids binary")
     runs = docs.mapInArrow(_deal(buckets, places=True), "run long, doc_ids array<long>, counts array<int>, places binary")
-    return runs.groupBy("run").cogroup(encoded.groupBy("run")).applyInPandas(_put_back, "doc_id long, ids array<int>")
+    together = runs.groupBy("run").cogroup(encoded.groupBy("run"))
+    if not with_bytes:
+        return together.applyInPandas(_put_back, "doc_id long, ids array<int>")
+
+    def put_back_and_decode(run: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
+        found = _put_back(run, encoded)
+        return found.assign(bytes=_token_bytes(found["ids"], token_table(ranks)))
+
+    return together.applyInPandas(put_back_and_decode, "doc_id long, ids array<int>, bytes binary")
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -167,7 +181,7 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = token_table(ranks)
         for df in frames:
-            yield df.assign(bytes=[b"".join(table[ids].tolist()) for ids in df["ids"]])
+            yield df.assign(bytes=_token_bytes(df["ids"], table))
 
     return encoded.select("doc_id", "ids").mapInPandas(run, "doc_id long, ids array<int>, bytes binary")
 
@@ -175,7 +189,7 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
 def byte_pair_round_trip(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Encode every text, decode the ids, and return the number of tokens and digests of ids and bytes."""
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, with_bytes=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"))
 
