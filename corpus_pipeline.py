@@ -55,7 +55,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every remaining document, and whether they decode to its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS)
-    return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).select("doc_id", "ids", F.sha2("bytes", 256).alias("text_sha256"))
+    return byte_pairs.encode(docs, ranks, with_bytes=True).select("doc_id", "ids", F.sha2("bytes", 256).alias("text_sha256"))
 
 
 STAGES = [
