@@ -58,25 +58,33 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, c: int) -> np.ndarray:
     return keys
 
 
-def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
-    """Fewest edits between an item and any beginning of a window, and how long that beginning is (bit-parallel)."""
-    m, places = len(item), {}
-    if np.array_equal(item, window[:m]):
-        return 0, m
+def edit_distance(item: np.ndarray, words: np.ndarray, anywhere: bool = False) -> tuple[int, int]:
+    """Fewest edits between an item and any beginning of some words, and where it ends (bit-parallel).
+
+    With ``anywhere`` the passage may start at any word.
+    """
+    m, places, shift = len(item), {}, int(not anywhere)
     for i, w in enumerate(item.tolist()):
         places[w] = places.get(w, 0) | 1 << i
     mask, top, up, down, score, best = (1 << m) - 1, 1 << (m - 1), (1 << m) - 1, 0, m, (m, 0)
-    for j, w in enumerate(window.tolist(), 1):
+    for j, w in enumerate(words.tolist(), 1):
         same = places.get(w, 0)
         diagonal = (((same & up) + up) ^ up) | same | down
         right_up, right_down = down | ~(diagonal | up) & mask, up & diagonal
         score += bool(right_up & top) - bool(right_down & top)
-        right_up, right_down = (right_up << 1 | 1) & mask, right_down << 1 & mask
+        right_up, right_down = (right_up << 1 | shift) & mask, right_down << 1 & mask
         up, down = right_down | ~(diagonal | right_up) & mask, right_up & diagonal
         best = min(best, (score, j))
     return best
 
 
+def best_passage(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
+    """Edits, start and length of the passage that is closest to an item; the first and shortest of equals."""
+    edits, end = edit_distance(item, words, anywhere=True)
+    length = edit_distance(item[::-1], words[max(0, end - len(item) - edits) : end][::-1])[1]
+    return edits, end - length, length
+
+
 def _prepare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each item's word hashes, size class, grams and keys."""
     for df in frames:
@@ -90,8 +98,9 @@ def _prepare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["item_id", "c", "item", "grams", "keys"])
 
 
-def _windows(grams: dict[int, np.ndarray], keys: np.ndarray):
-    """Windows of documents that may hold an item, with those of their keys that some item may have.
+def _regions(grams: dict[int, np.ndarray], keys: np.ndarray):
+    """Where documents may hold an item: windows that start near each other as one region, with those of their keys
+    that some item may have. A region is at most two windows long.
 
     ``grams`` (by size class) and ``keys`` are bit filters, so they pass everything that is there.
     """
@@ -117,22 +126,24 @@ def _windows(grams: dict[int, np.ndarray], keys: np.ndarray):
                         some = starts[first : first + 10_000]
                         found = walk_keys(words, some, c)
                         passed = known[found & np.uint64(FILTER - 1)]
-                        out += [(doc, int(s), words[s : s + span].view(np.int64), k[p].view(np.int64))
-                                for s, k, p in zip(some, found, passed) if p.any()]
+                        hits_at = np.flatnonzero(passed.any(axis=1))
+                        for near in np.split(hits_at, np.flatnonzero(np.diff(some[hits_at] // span)) + 1):
+                            if len(near):
+                                start, end = int(some[near[0]]), int(some[near[-1]]) + span
+                                out.append((doc, start, words[start:end].view(np.int64), np.unique(found[near][passed[near]]).view(np.int64)))
             yield pd.DataFrame(out, columns=["doc", "start", "words", "keys"])
     return run
 
 
-@F.pandas_udf(StructType([StructField("edits", IntegerType()), StructField("n_words", IntegerType())]))
+@F.pandas_udf(StructType([StructField(name, IntegerType()) for name in ("edits", "offset", "n_words")]))
 def _verify(item: pd.Series, words: pd.Series) -> pd.DataFrame:
-    # A window meets an item under several keys; it is compared once.
-    known: dict[tuple[bytes, bytes], tuple[int, int]] = {}
+    # A region meets an item under several keys; it is compared once.
+    known: dict[tuple[bytes, bytes], tuple[int, int, int]] = {}
     pairs = [(i.tobytes(), w.tobytes()) for i, w in zip(item, words)]
     for pair, i, w in zip(pairs, item, words):
         if pair not in known:
-            # A longer beginning would take more edits than are allowed.
-            known[pair] = edit_distance(i, w[: len(i) + allowed(len(i))])
-    return pd.DataFrame([known[p] for p in pairs], columns=["edits", "n_words"])
+            known[pair] = best_passage(i, w)
+    return pd.DataFrame([known[p] for p in pairs], columns=["edits", "offset", "n_words"])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -142,7 +153,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the sense of white space, A-Z as a-z); the best passage of each document and item is returned.
 
     Tasks get two filters of a fixed number of bits: grams of items, which by counting rule out windows that can't hold
-    one, and keys of items. Windows that remain are joined to the items by key, and each pair is verified
+    one, and keys of items. Regions that remain are joined to the items by key, and each pair is verified
     exactly. Null and empty texts hold and match nothing, nor do items of fewer than ``SHORTEST`` words.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -153,13 +164,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     classes = [r.c for r in items.select("c").distinct().collect()]
     grams = {c: bit_filter(items.where(F.col("c") == c).select(F.explode("grams").alias("gram"))) for c in classes}
     keyed = items.select("item_id", "item", F.explode("keys").alias("key"))
-    windows = docs.select(document_key(docs).alias("doc"), "text").mapInPandas(
-        _windows(grams, bit_filter(keyed.select("key"))),
+    regions = docs.select(document_key(docs).alias("doc"), "text").mapInPandas(
+        _regions(grams, bit_filter(keyed.select("key"))),
         f"doc struct<doc_id:{kind},text_hash:bigint>, start int, words array<long>, keys array<long>")
-    pairs = windows.select("doc", "start", "words", F.explode("keys").alias("key")).join(keyed, "key")
+    pairs = regions.select("doc", "start", "words", F.explode("keys").alias("key")).join(keyed, "key")
     found = pairs.select("doc", "start", "item_id", F.size("item").alias("size"), _verify("item", "words").alias("match"))
     found = found.where(100 * F.col("match.edits") <= EDITS * F.col("size"))
-    return found.groupBy("doc", "item_id").agg(F.min(F.struct("match.edits", "start", "match.n_words")).alias("best")).select(
+    return found.groupBy("doc", "item_id").agg(F.min(F.struct("match.edits", (F.col("start") + F.col("match.offset")).alias("start"), "match.n_words")).alias("best")).select(
         "doc", "item_id", "best.edits", F.col("best.start").alias("start_word"), "best.n_words")
 
 

@@ -96,6 +96,7 @@ def test_byte_pairs_match_the_library_and_come_back(docs, plain, tokenizers_dir)
     own = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=byte_pairs.read_ranks(ranks), special_tokens={})
     got = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).collect()
     assert in_order((r.doc_id, r.ids, bytes(r.bytes)) for r in got) == in_order((i, own.encode_ordinary(t), t.encode()) for i, t in plain)
+    assert in_order(byte_pairs.encode(docs, ranks, with_bytes=True).collect()) == in_order(got)
 
 
 def test_edit_distance_against_the_plain_table():
@@ -111,6 +112,15 @@ def test_edit_distance_against_the_plain_table():
         assert contamination.edit_distance(np.array(a), np.array(b))[0] == best[0]
 
 
+def test_closest_passage_of_a_region():
+    rnd = random.Random(4)
+    for _ in range(200):
+        item, words = (np.array(rnd.choices(range(4), k=rnd.randint(lo, hi))) for lo, hi in ((5, 9), (1, 18)))
+        edits, start, length = contamination.best_passage(item, words)
+        assert edits == min(contamination.edit_distance(item, words[i:])[0] for i in range(len(words) + 1))
+        assert contamination.edit_distance(item, words[start : start + length]) == (edits, length)
+
+
 def test_benchmark_items_are_found_with_edits(spark, docs):
     rnd, clean = random.Random(2), [f"w{i}" for i in range(3000)]
     items = [[rnd.choice(clean) for _ in range(n)] for n in (6, 12, 20, 33, 58)]
