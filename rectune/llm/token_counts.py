@@ -45,26 +45,32 @@ class PrefixCounter:
 
     def _follows(self, a: str, b: str) -> bool:
         """Whether ``b`` after ``a`` is how their joined bytes are encoded; ``a`` may be empty."""
-        known = self.pairs.get((a, b))
-        if known is None:
-            if len(self.pairs) > 4 * CACHE:
-                self.pairs.clear()
-            known = self.pairs[a, b] = [t.value for t in self.model.tokenize(a + b)] == [x for x in (a, b) if x]
+        if len(self.pairs) > 4 * CACHE:
+            self.pairs.clear()
+        known = self.pairs[a, b] = [t.value for t in self.model.tokenize(a + b)] == [x for x in (a, b) if x]
         return known
 
     def piece_counts(self, piece: str) -> list[int]:
-        """Tokens of each prefix of one piece, by characters, from 1 on."""
+        """Tokens of each prefix of one piece, by characters, from 1 on.
+
+        Only one last token fits each prefix, so likely ones are tried first: the last token of the prefix before
+        with one more letter, then short ones.
+        """
         if piece in ("'re", "'ve", "'ll"):  # cut to two characters they fall apart into two pieces
             return [1, 2, len(self.model.tokenize(piece))]
-        raw = piece.encode()
+        raw, vocabulary, known, follows = piece.encode(), self.vocabulary, self.pairs.get, self._follows
         s = "".join([self.letters[b] for b in raw])
-        last, counts = [""] * (len(s) + 1), [0] * (len(s) + 1)
+        last, counts, start = [""] * (len(s) + 1), [0] * (len(s) + 1), 0
         for end in range(1, len(s) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = s[start:end]
-                if token in self.vocabulary and (start == 0 or last[start]) and self._follows(last[start], token):
-                    last[end], counts[end] = token, counts[start] + 1
-                    break
+            token = s[start:end]
+            if token not in vocabulary or not (follows(last[start], token) if (fits := known((last[start], token))) is None else fits):
+                for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+                    token = s[start:end]
+                    if token in vocabulary and (follows(last[start], token) if (fits := known((last[start], token))) is None else fits):
+                        break
+            last[end], counts[end] = token, counts[start] + 1
+        if len(raw) == len(piece):
+            return counts[1:]
         return [counts[i] for i in range(1, len(s) + 1) if i == len(s) or raw[i] & 0xC0 != 0x80]
 
     def _steps(self, piece: str) -> bytes:
