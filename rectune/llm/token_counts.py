@@ -7,6 +7,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from operator import sub
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,7 @@ class PrefixCounter:
         self.model, self.letters = self.tokenizer.model, byte_letters()
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        self.special_words = any(t.strip().isalpha() for t in special)
         self.vocabulary = {t for t in self.tokenizer.get_vocab() if t not in special}
         self.longest = max(map(len, self.vocabulary))
         self.pairs: dict[tuple[str, str], bool] = {}
@@ -73,18 +75,23 @@ class PrefixCounter:
             return counts[1:]
         return [counts[i] for i in range(1, len(s) + 1) if i == len(s) or raw[i] & 0xC0 != 0x80]
 
+    def _new_steps(self, piece: str) -> bytes:
+        counts = self.piece_counts(piece)
+        return array("h", map(sub, counts, [0, *counts])).tobytes()
+
     def _steps(self, piece: str) -> bytes:
         steps = self.pieces.get(piece)
         if steps is None:
             if len(self.pieces) > CACHE:
                 self.pieces.clear()
-            counts = self.piece_counts(piece)
-            steps = array("h", [b - a for a, b in zip([0, *counts], counts)]).tobytes()
+            steps = self._new_steps(piece)
             if len(piece) < 100:
                 self.pieces[piece] = steps
         return steps
 
     def _unit_steps(self, unit: str) -> bytes:
+        if unit[0] == " " and unit[1:].isalpha() and not self.special_words:  # one piece, and no special token in it
+            return self._new_steps(unit)
         if INNER_SPACE.search(unit) or self.special and self.special.search(unit):
             return np.diff(self._whole(unit), prepend=0).astype(np.int16).tobytes()
         return b"".join(map(self._steps, PIECES.findall(unit)))
