@@ -24,8 +24,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the current quality policy rejects."""
     docs = docs.select(*COLUMNS)
-    judged = quality.rule_ledger(docs).select(*COLUMNS, "ledger.*")
-    return quality.with_fail_bits(judged).where(quality.passes("1")).select(*COLUMNS)
+    toxic = quality.toxic_words(docs, read_table(spark, folder, "labels"))
+    judged = quality.rule_ledger(docs, toxic).select(*COLUMNS, "ledger.*")
+    return quality.with_fail_bits(judged).where(quality.passes("2")).select(*COLUMNS)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

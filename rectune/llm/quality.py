@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rectune.llm.common import GAP, documents
-
-#: Common English insults; a text with several different ones, or one in a few hundred words, is rejected.
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+from rectune.sources.tables import read_table
 
 #: Rule name and its condition over the measurements. A rule's place is its bit and never changes.
+#: ``insults`` is retired: its bit stays unset. A single toxic word says nothing about a text's share of them.
 RULES: tuple[tuple[str, Callable[[], Column]], ...] = (
     ("few_words", lambda: F.col("n_words") < 10),
     ("repeated_windows", lambda: 100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
@@ -20,13 +19,14 @@ RULES: tuple[tuple[str, Callable[[], Column]], ...] = (
     ("duplicate_lines", lambda: 10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
     ("capitals", lambda: 2 * F.col("n_capitals") > F.col("word_chars")),
     ("word_length", lambda: (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 20 * F.col("n_words"))),
-    ("insults", lambda: (F.col("n_insults") >= 2) | (500 * F.col("n_insults") > F.col("n_words"))),
+    ("insults", lambda: F.lit(False)),
+    ("toxic_words", lambda: (F.col("n_toxic") >= 2) & (100 * F.col("n_toxic") > F.col("n_words"))),
 )
 BIT = {name: 1 << i for i, (name, _) in enumerate(RULES)}
 #: Which rules reject a document, by version of the policy. Versions are added, never changed.
 POLICIES = {
     "base": ("few_words", "repeated_windows"),
-    "1": ("few_words", "repeated_windows", "symbols", "duplicate_lines", "capitals", "word_length", "insults"),
+    "2": ("few_words", "repeated_windows", "symbols", "duplicate_lines", "capitals", "word_length", "toxic_words"),
 }
 
 
@@ -57,10 +57,32 @@ def _repeated_words(words: Column, width: int = 5) -> Column:
     return F.when(F.size(words) <= width, 0).otherwise(_let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: _let(windows(h), count)))
 
 
-def rule_ledger(docs: DataFrame) -> DataFrame:
-    """``docs`` with one column ``ledger``: measurements and ``fail_bits``, one bit a failed rule.
+def _plain_words(text: Column) -> Column:
+    """Runs of letters, marks and digits, in lower case."""
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
+
+
+def toxic_words(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """Words typical of toxic documents, learned from those that ``labels`` (``doc_id``, ``toxic``) covers.
+
+    A word's weight is the logarithm of its odds to stand in a toxic document over those to stand in another
+    one. It counts as toxic if its odds are three times as high even at two standard errors below the weight,
+    so neither rare words nor those common everywhere get in.
+    """
+    known = docs.join(labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic")), "doc_id")
+    n = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    seen = known.select("toxic", F.explode(F.array_distinct(_plain_words(F.col("text")))).alias("word")).where("word != ''")
+    counts = seen.groupBy("word").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_other"))
+    a, b = F.col("in_toxic") + 0.5, F.col("in_other") + 0.5
+    weight = F.log(a / (n.get(1, 0) + 1 - a)) - F.log(b / (n.get(0, 0) + 1 - b))
+    return sorted(r["word"] for r in counts.where(weight - 2 * F.sqrt(1 / a + 1 / b) > F.log(F.lit(3.0))).select("word").collect())
+
+
+def rule_ledger(docs: DataFrame, toxic: Collection[str] = ()) -> DataFrame:
+    """``docs`` with one column ``ledger``: the measurements that the rules need.
 
-    A null text counts as empty: it has no words and fails ``few_words``. All other columns stay.
+    ``toxic`` are the words that count as toxic, see ``toxic_words``. A null text counts as empty: it has no
+    words and fails ``few_words``. All other columns stay.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     length = lambda c: F.length(c).cast("long")
@@ -68,16 +90,16 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     inner = lambda c: F.size(c).cast("long")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     words = F.filter(F.split(text, GAP), lambda w: w != "")
-    found = F.regexp_extract_all(F.lower(text), F.lit(rf"\b({'|'.join(INSULTS)})\b"), F.lit(1))
+    found = F.filter(_plain_words(text), lambda w: w.isin(*toxic)) if toxic else F.array()
     measured = _let(words, lambda w: F.struct(inner(w).alias("n_words"), _repeated_words(w).cast("long").alias("n_repeat_words")))
     measured = _let(measured, lambda m: F.struct(
         m["n_words"].alias("n_words"), length(F.regexp_replace(text, GAP, "")).alias("word_chars"), only("#*$%&|<>").alias("n_symbols"),
         _let(lines, lambda x: F.struct(inner(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup"))).alias("lines"),
-        m["n_repeat_words"].alias("n_repeat_words"), only(r"\p{Lu}").alias("n_capitals"), inner(F.array_distinct(found)).alias("n_insults")))
+        m["n_repeat_words"].alias("n_repeat_words"), only(r"\p{Lu}").alias("n_capitals"), inner(found).alias("n_toxic")))
     # The rules name plain columns; a struct's fields become such within one expression.
     def judge(m: Column) -> Column:
         fields = {"n_lines": m["lines"]["all"], "n_dup_lines": m["lines"]["dup"]} | {
-            k: m[k] for k in ("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_capitals", "n_insults")}
+            k: m[k] for k in ("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_capitals", "n_toxic")}
         return F.struct(*[v.alias(k) for k, v in fields.items()])
     return docs.withColumn("ledger", _let(measured, judge))
 
@@ -110,6 +132,8 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and the current policy's verdict for every document."""
-    ledger = with_fail_bits(rule_ledger(documents(spark, folder)).select("doc_id", "ledger.*"))
+    docs = documents(spark, folder)
+    toxic = toxic_words(docs, read_table(spark, folder, "labels"))
+    ledger = with_fail_bits(rule_ledger(docs, toxic).select("doc_id", "ledger.*"))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         (~passes("base")).alias("base_failed"), passes("1").alias("kept"), "fail_bits")
+                         (~passes("base")).alias("base_failed"), passes("2").alias("kept"), "fail_bits")

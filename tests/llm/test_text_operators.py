@@ -180,6 +180,20 @@ def test_quality_measurements(docs, plain):
     assert in_order((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, bool(r.fail_bits & bit)) for r in got) == in_order(want)
 
 
+def test_toxic_words_are_learned_and_judged_by_share(spark):
+    # Made-up texts: "blarg" and "zounds" stand for insults in any language, "w0" to "w59" for ordinary words.
+    rnd = random.Random(5)
+    plain_text = lambda n: " ".join(f"w{rnd.randrange(60)}" for _ in range(n))
+    rows = [(i, plain_text(40) + (" Blarg, zounds!" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(200)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    toxic = quality.toxic_words(known.drop("toxic"), known.select("doc_id", "toxic"))
+    assert toxic == ["blarg", "zounds"]
+    texts = [plain_text(50) + " blarg zounds", plain_text(50) + " blarg", plain_text(20000) + " blarg zounds", plain_text(300) + " stupid trash"]
+    new = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = quality.with_fail_bits(quality.rule_ledger(new, toxic).select("doc_id", "ledger.*")).collect()
+    assert {r.doc_id: bool(r.fail_bits & quality.BIT["toxic_words"]) for r in got} == {0: True, 1: False, 2: False, 3: False}
+
+
 def test_ablations_count_by_bits(spark):
     ledger = spark.createDataFrame([(0,), (1,), (1,), (3,), (4,)], "fail_bits long")
     got = {r.rule: (r.n_rejected, r.n_only_by_it) for r in quality.ablations(ledger, "base").collect()}
