@@ -15,6 +15,10 @@ from rectune.sources.tables import read_table
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
 
+#: A host that is or ends in a registrable domain: one label before a public suffix of one label (``com``) or two (``co.uk``).
+#: Numeric addresses have none.
+DOMAIN = r"(?:^|\.)([^.:@\[\]]+\.(?:(?:ac|co|com|edu|go|gob|gov|ne|net|or|org)\.[a-z]{2}|[^.:@\[\]]*[^.:@\[\]0-9][^.:@\[\]]*))(?::[0-9]*)?$"
+
 
 def url_host(url: Column) -> Column:
     """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, in lower case; else empty."""
@@ -36,16 +40,28 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return out
 
 
+def domain_links(hosts: DataFrame) -> DataFrame:
+    """Links both ways (``src``, ``dst``) between each ``host`` and its parent domain, up to the registrable domain.
+
+    Parent domains need no pages of their own, so hosts of one domain are always connected.
+    """
+    labels = F.split("host", r"\.")
+    above = F.size(labels) - F.size(F.split(F.regexp_extract("host", DOMAIN, 1), r"\."))
+    suffix = lambda i: F.array_join(F.slice(labels, i + 1, F.size(labels)), ".")
+    up = hosts.where(F.col("host").rlike(DOMAIN) & (above > 0)).select(
+        F.explode(F.transform(F.sequence(F.lit(0), above - 1), lambda i: F.struct(suffix(i).alias("src"), suffix(i + 1).alias("dst")))).alias("e")).select("e.*").distinct()
+    return up.unionByName(up.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
 def host_links(pages: DataFrame) -> DataFrame:
-    """Distinct links between hosts (``src``, ``dst``): absolute links in the pages, and subdomain to parent domain.
+    """Distinct links between hosts (``src``, ``dst``): absolute links in the pages, and those of ``domain_links``.
 
-    ``pages`` has ``host`` and ``html``. A parent domain counts where it has pages of its own.
+    ``pages`` has ``host`` and ``html``.
     """
     linked = pages.select(F.col("host").alias("src"), F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("dst"))
-    hosts = pages.select("host").distinct()
-    parents = hosts.select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.(.+)$", 1).alias("dst"))
-    parents = parents.join(hosts.select(F.col("host").alias("dst")), "dst", "left_semi")
-    return linked.select("src", ascii_lower(F.col("dst")).alias("dst")).unionByName(parents).where("src != dst and src != ''").distinct()
+    linked = materialize(linked.select("src", ascii_lower(F.col("dst")).alias("dst")).where("src != dst and src != ''").distinct())
+    hosts = pages.select("host").unionByName(linked.select(F.col("dst").alias("host"))).distinct()
+    return linked.unionByName(domain_links(hosts)).distinct()
 
 
 def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:

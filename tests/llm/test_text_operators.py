@@ -72,6 +72,14 @@ def test_page_verdicts(spark):
                    4: ("", "", None, "allow"), 5: ("bad.com", "/de/1", "com/de/", "block"), 6: ("linker.net", "/", None, "block"), 7: ("plain.net", "", None, "allow")}
 
 
+def test_distrust_reaches_sibling_hosts_through_their_domain(spark):
+    hosts_of = ["a.farm.net", "x.b.farm.net", "a.one.co.uk", "b.one.co.uk", "b.two.co.uk", "10.0.0.1", "10.1.0.1", "c.port.net:80", "d.port.net:80"]
+    pages = spark.createDataFrame([(i, f"http://{h}/", "") for i, h in enumerate(hosts_of)], "page_id long, url string, html string")
+    rules = [("block", h + "/") for h in ("a.farm.net", "a.one.co.uk", "10.0.0.1", "c.port.net:80")]
+    got = {r.host for r in hosts.judge_pages(pages, rules).collect() if r.verdict == "block"}
+    assert got == set(hosts_of) - {"b.two.co.uk", "10.1.0.1"}
+
+
 def test_codewords_stay_apart():
     for n in (2, 3, 4, 9, 30):
         codes = language.codewords(n)
