@@ -64,11 +64,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.unionByName(domain_links(hosts)).distinct()
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-4, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank of trust along links and of distrust against them.
 
     ``seeds`` has ``host``, ``trust`` and ``distrust`` (0 to 1). Returns the three columns for all hosts
-    that either score reaches. Both walks run as one: ``kind`` tells them apart in the edge table.
+    that either score reaches. Both walks run as one: ``kind`` tells them apart in the edge table. They go on
+    until four rounds change the scores by less than ``tolerance`` of what the seeds hold, summed over all hosts.
     """
     edges = links.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to")).unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to")))
@@ -77,12 +78,16 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: f
     start = materialize(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score"))
                         .where("score > 0"))
     seed = start.withColumn("score", F.col("score") * (1 - damping))
-    score = start
-    for i in range(rounds):
-        passed = edges.join(score, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("score") / F.col("degree")).alias("score"))
-        score = seed.select("kind", "host", "score").unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if i % 4 == 3:
-            score = materialize(score)
+    total = start.agg(F.sum("score")).first()[0] or 0.0
+    score, change = start, total
+    while change > tolerance * total:
+        before = score.select("kind", "host", (-F.col("score")).alias("score"))
+        for _ in range(4):
+            passed = edges.join(score, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("score") / F.col("degree")).alias("score"))
+            score = seed.select("kind", "host", "score").unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        score = materialize(score)
+        moved = score.unionByName(before).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("by"))
+        change = moved.agg(F.sum("by")).first()[0]
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return score.groupBy("host").agg(of("trust"), of("distrust"))
 

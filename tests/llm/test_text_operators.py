@@ -80,6 +80,14 @@ def test_distrust_reaches_sibling_hosts_through_their_domain(spark):
     assert got == set(hosts_of) - {"b.two.co.uk", "10.1.0.1"}
 
 
+def test_distrust_goes_on_until_scores_settle(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}") for i in range(12)], "src string, dst string")
+    seeds = spark.createDataFrame([("h12", 0.0, 1.0)], "host string, trust double, distrust double")
+    got = {r.host: r.distrust for r in hosts.spread_trust(links, seeds).collect()}
+    assert got == pytest.approx({f"h{i}": 0.15 * 0.85 ** (12 - i) for i in range(13)}, abs=1e-4)
+    assert hosts.spread_trust(links, seeds.limit(0)).count() == 0
+
+
 def test_codewords_stay_apart():
     for n in (2, 3, 4, 9, 30):
         codes = language.codewords(n)
