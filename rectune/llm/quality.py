@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from rectune.llm.common import GAP, documents
 from rectune.sources.tables import read_table
 
+#: Characters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese, with their punctuation.
+UNSPACED = r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3001}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF1F}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+
 #: Rule name and its condition over the measurements. A rule's place is its bit and never changes.
 #: ``insults`` is retired: its bit stays unset. A single toxic word says nothing about a text's share of them.
 RULES: tuple[tuple[str, Callable[[], Column]], ...] = (
@@ -18,7 +21,8 @@ RULES: tuple[tuple[str, Callable[[], Column]], ...] = (
     ("symbols", lambda: 4 * F.col("n_symbols") > F.col("n_words")),
     ("duplicate_lines", lambda: 10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
     ("capitals", lambda: 2 * F.col("n_capitals") > F.col("word_chars")),
-    ("word_length", lambda: (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 20 * F.col("n_words"))),
+    ("word_length", lambda: (2 * F.col("n_unspaced") <= F.col("word_chars")) & (
+        (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 20 * F.col("n_words")))),
     ("insults", lambda: F.lit(False)),
     ("toxic_words", lambda: (F.col("n_toxic") >= 2) & (100 * F.col("n_toxic") > F.col("n_words"))),
 )
@@ -95,11 +99,12 @@ def rule_ledger(docs: DataFrame, toxic: Collection[str] = ()) -> DataFrame:
     measured = _let(measured, lambda m: F.struct(
         m["n_words"].alias("n_words"), length(F.regexp_replace(text, GAP, "")).alias("word_chars"), only("#*$%&|<>").alias("n_symbols"),
         _let(lines, lambda x: F.struct(inner(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup"))).alias("lines"),
-        m["n_repeat_words"].alias("n_repeat_words"), only(r"\p{Lu}").alias("n_capitals"), inner(found).alias("n_toxic")))
+        m["n_repeat_words"].alias("n_repeat_words"), only(r"\p{Lu}").alias("n_capitals"), only(UNSPACED).alias("n_unspaced"),
+        inner(found).alias("n_toxic")))
     # The rules name plain columns; a struct's fields become such within one expression.
     def judge(m: Column) -> Column:
         fields = {"n_lines": m["lines"]["all"], "n_dup_lines": m["lines"]["dup"]} | {
-            k: m[k] for k in ("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_capitals", "n_toxic")}
+            k: m[k] for k in ("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_capitals", "n_unspaced", "n_toxic")}
         return F.struct(*[v.alias(k) for k, v in fields.items()])
     return docs.withColumn("ledger", _let(measured, judge))
 

@@ -210,6 +210,13 @@ def test_toxic_words_are_learned_and_judged_by_share(spark):
     assert {r.doc_id: bool(r.fail_bits & quality.BIT["toxic_words"]) for r in got} == {0: True, 1: False, 2: False, 3: False}
 
 
+def test_word_length_spares_scripts_without_word_spaces(spark):
+    texts = ["今天天气很好，我们一起去公园散步，然后回家吃饭。" * 2 + " ", "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะ ", "今日は天気がいいので、公園まで散歩に行きました。 ", "𠀀" * 30 + " ", "x" * 30 + " ", "x" * 30 + "中文 "]
+    docs = spark.createDataFrame([(i, t * 12) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = quality.with_fail_bits(quality.rule_ledger(docs).select("doc_id", "ledger.*")).collect()
+    assert {r.doc_id for r in got if r.fail_bits & quality.BIT["word_length"]} == {4, 5}
+
+
 def test_ablations_count_by_bits(spark):
     ledger = spark.createDataFrame([(0,), (1,), (1,), (3,), (4,)], "fail_bits long")
     got = {r.rule: (r.n_rejected, r.n_only_by_it) for r in quality.ablations(ledger, "base").collect()}
