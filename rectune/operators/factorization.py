@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from rectune.session import checkpoint_dir
 
 
+#: Ratings times the square of (rank + 10) that make one block of users and one of items; two blocks at least.
+BLOCK_WORK = 200_000_000
+
+
 @dataclass(frozen=True)
 class AlsParams:
     """One trial's settings. The defaults are the tuning job's: rank 10, 50 iterations,
@@ -45,24 +49,29 @@ class AlsParams:
     def with_(self, **kw) -> "AlsParams":
         return replace(self, **kw)
 
+    def sized(self, n_ratings: int) -> "AlsParams":
+        """These settings with block counts, where none are given, that suit the number of ratings.
+
+        Other counts give slightly other factors, so they follow from the data and the rank, never from the cluster.
+        """
+        blocks = min(1000, max(2, -(-n_ratings * (self.rank + 10) ** 2 // BLOCK_WORK)))
+        return replace(self, num_user_blocks=self.num_user_blocks or blocks, num_item_blocks=self.num_item_blocks or blocks)
+
 
 def _checkpoint_interval(spark, params: AlsParams) -> int:
     checkpoint_dir(spark)
     return params.checkpoint_interval
 
 
-#: Blocks of users and of items. Other counts give slightly other factors, so this doesn't follow the cluster.
-DEFAULT_BLOCKS = 8
-
-
 def fit_als(train: DataFrame, params: AlsParams = AlsParams(), user_col="user_id", item_col="item_id",
             rating_col="rating") -> ALSModel:
     """Fit one ALS model on ``(user_id int, item_id int, rating double)`` rows.
 
     Empty input, NULL or NaN ratings and ids beyond 32 bits make the fit fail, as in Spark. Block
-    counts left as ``None`` take ``DEFAULT_BLOCKS``.
+    counts left as ``None`` follow the number of ratings.
     """
-    blocks = DEFAULT_BLOCKS
+    if not (params.num_user_blocks and params.num_item_blocks):
+        params = params.sized(train.count())
     als = ALS(
         rank=params.rank,
         maxIter=params.max_iter,
@@ -70,8 +79,8 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams(), user_col="user_id
         alpha=params.alpha,
         implicitPrefs=params.implicit,
         seed=params.seed,
-        numUserBlocks=params.num_user_blocks or blocks,
-        numItemBlocks=params.num_item_blocks or blocks,
+        numUserBlocks=params.num_user_blocks,
+        numItemBlocks=params.num_item_blocks,
         checkpointInterval=_checkpoint_interval(train.sparkSession, params),
         userCol=user_col,
         itemCol=item_col,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rectune.functions.parsing import only_digits
+from rectune.session import broadcast_if_small
 
 
 def first_lines(lines: DataFrame, file_col: str = "file", order_col: str = "line_no") -> DataFrame:
@@ -21,7 +22,7 @@ def first_lines(lines: DataFrame, file_col: str = "file", order_col: str = "line
 
 def drop_header(lines: DataFrame, file_col: str = "file", order_col: str = "line_no") -> DataFrame:
     """Remove the first line of every file by position, whatever it holds."""
-    firsts = first_lines(lines, file_col, order_col)
+    firsts = broadcast_if_small(first_lines(lines, file_col, order_col))
     return lines.join(firsts, [file_col, order_col], "left_anti").select(*lines.columns)
 
 
@@ -55,7 +56,7 @@ def drop_leading_rows(
         .where(F.col("file_idx") <= num)
         .select(*group, file_col, order_col)
     )
-    return lines.join(firsts, group + [file_col, order_col], "left_anti").select(*lines.columns)
+    return lines.join(broadcast_if_small(firsts), group + [file_col, order_col], "left_anti").select(*lines.columns)
 
 
 def drop_repeated_header(
@@ -68,7 +69,7 @@ def drop_repeated_header(
     """Remove every line equal to the group's header.
 
     The header of a group is the value at ``line_no`` 1 of its first file in path order. The
-    header table has one row per group, so the final join is a broadcast in practice.
+    header table has one row per group and is broadcast.
     """
     first_file = lines.groupBy(group_col).agg(F.min(file_col).alias(file_col))
     headers = (
@@ -78,7 +79,7 @@ def drop_repeated_header(
         .agg(F.min(value_col).alias("_header"))
     )
     return (
-        lines.join(headers, group_col, "left")
+        lines.join(F.broadcast(headers), group_col, "left")
         .where(F.col("_header").isNull() | (F.col(value_col) != F.col("_header")))
         .drop("_header")
     )

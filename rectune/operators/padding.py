@@ -27,7 +27,7 @@ def _passing_datasets(ratings: DataFrame, base: int) -> DataFrame:
 
 def _pad(ratings: DataFrame, item_expr, n_items: int, base: int) -> DataFrame:
     ok = _passing_datasets(ratings, base)
-    real = ratings.join(ok, "dataset", "left_semi").select("dataset", "user_id", "item_id", "rating")
+    real = ratings.join(F.broadcast(ok), "dataset", "left_semi").select("dataset", "user_id", "item_id", "rating")
     sentinels = ok.select("dataset", F.explode(F.sequence(F.lit(0), F.lit(n_items - 1))).alias("_i")).select(
         "dataset",
         (F.lit(base) + F.col("_i")).cast("int").alias("user_id"),

@@ -5,12 +5,15 @@
   range shuffle, so part files are written in key order.
 * Metrics: one record per dataset and trial, as a 12-field text line
   ``group, rank,iter,lambda,alpha, acc,prec,  rec,fall,sens,spec,f`` (four decimals, NaN where
-  undefined) and as a Parquet row at full precision. Writes use ``mode("ignore")``: an existing
-  record is never overwritten, so a rerun or a resumed search leaves finished trials alone.
+  undefined) and as a Parquet row at full precision. A finished record stays as it is, so a rerun or a
+  resumed search leaves finished trials alone.
+* Published tables: every run writes a new version, which readers see once it is finished.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,3 +93,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_results(spark: SparkSession, run_dir: str) -> DataFrame:
     """All Parquet result rows of a run (the dataset and group_id are stored in the rows)."""
     return spark.read.parquet(f"{run_dir.rstrip('/')}/results/*/*")
+
+
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished versions of a published table, oldest first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
+    return [n for n in names if is_complete(spark, f"{path.rstrip('/')}/{n}")]
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Replace a published table as a whole, and return it as read back.
+
+    Each run writes a folder of its own, which takes over once it is finished: readers see the old rows or the new
+    ones, never a part, also if a run is stopped. Older versions stay until their owner removes them.
+    """
+    spark = df.sparkSession
+    last = versions(spark, path)
+    name = f"{int(last[-1].split('-')[0]) + 1 if last else 1:08d}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path.rstrip('/')}/{name}")
+    return read_published(spark, path)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of a published table."""
+    return spark.read.parquet(f"{path.rstrip('/')}/{versions(spark, path)[-1]}")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rectune.functions.hashing import pair_draw
@@ -173,7 +173,17 @@ def assign_folds(
     if cover_all:
         fold = F.floor(idx * n_folds / total).cast("int")
         return indexed.withColumn("fold", fold).drop("_n")
+    return indexed.where(total >= n_folds).withColumn("fold", block_fold(idx, total, n_folds)).drop("_n")
+
+
+def block_fold(idx: Column, total: Column, n_folds: int) -> Column:
+    """Fold of row ``idx`` of ``total`` in blocks of ``floor(total / n_folds)``; NULL in the last block, or with fewer rows than folds."""
     b = F.floor(total / n_folds)
-    last = (F.ceil(total / b) - 1) * b
-    fold = F.when(idx < last, F.floor(idx / b)).cast("int")
-    return indexed.where(total >= n_folds).withColumn("fold", fold).drop("_n")
+    last = (F.ceil(F.try_divide(total, b)) - 1) * b
+    return F.when(idx < last, F.floor(F.try_divide(idx, b))).cast("int")
+
+
+def block_folds(total: int, n_folds: int) -> int:
+    """How many folds ``block_fold`` makes of ``total`` rows."""
+    b = total // n_folds
+    return -(-total // b) - 1 if b else 0

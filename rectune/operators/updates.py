@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rectune.functions.parsing import INT32_MAX, INT32_MIN
@@ -36,6 +36,60 @@ def latest_snapshot(updates: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMN
     )
 
 
+def by_period(updates: DataFrame, received: Column, updated: Column, columns: Sequence[str] = ("saving",), key: Sequence[str] = KEY) -> DataFrame:
+    """Per key and pair of periods, the latest snapshot ``latest`` (``updated_at``, ``update_id`` and ``columns``).
+
+    ``received`` and ``updated`` give the periods, say months, of an update's two times. However often a key is updated, it
+    keeps no more rows than there are such pairs, and they are combined before the shuffle.
+    """
+    snapshot = F.struct("updated_at", "update_id", *columns)
+    return updates.groupBy(*key, received.alias("received"), updated.alias("updated")).agg(F.max(snapshot).alias("latest"))
+
+
+def state_versions(periods: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Every state of each key, from one ordered pass over ``by_period``: ``latest``, ``since`` and ``until``.
+
+    A version holds what was known after the period ``since`` and up to the end of ``until``'s predecessor, or until
+    today if ``until`` is null. So the state known at the start of period ``p`` is ``where(known_before(p))``.
+    """
+    per = periods.groupBy(*key, F.col("received").alias("since")).agg(F.max("latest").alias("latest"))
+    w = Window.partitionBy(*key).orderBy("since")
+    return per.withColumns({"latest": F.max("latest").over(w), "until": F.lead("since").over(w)})
+
+
+def known_before(period: Column) -> Column:
+    """Whether a row of ``state_versions`` was the newest one known when ``period`` began."""
+    return (F.col("since") < period) & (F.col("until").isNull() | (F.col("until") >= period))
+
+
+def monthly_deposits(updates: DataFrame, month: Column) -> DataFrame:
+    """Money deposited and refunded per game and month, from the differences of each key's running totals.
+
+    Of updates with equal ``updated_at`` the one with the largest id counts; totals that are no finite number are left out.
+    """
+    per = updates.groupBy(*KEY, "updated_at").agg(F.max_by("saving", "update_id").alias("saving"))
+    finite = per.where(F.col("saving").isNotNull() & ~F.isnan("saving") & (F.abs("saving") != F.lit(float("inf"))))
+    before = F.lag("saving", 1, 0.0).over(Window.partitionBy(*KEY).orderBy("updated_at"))
+    changes = finite.withColumn("change", F.col("saving") - before)
+    per_player = changes.groupBy("game_id", month.alias("month"), "player_id").agg(
+        F.sum(F.greatest("change", F.lit(0.0))).alias("deposited"), F.sum(F.greatest(-F.col("change"), F.lit(0.0))).alias("refunded"))
+    return per_player.groupBy("game_id", "month").agg(F.count("player_id").alias("n_players"), F.sum("deposited").alias("deposited"), F.sum("refunded").alias("refunded"))
+
+
+def next_games(updates: DataFrame) -> DataFrame:
+    """Moves from one game to the next that the same player takes up: players, share of all moves from the game, mean days between.
+
+    A player takes up a game with the first update of the pair; equal times go by game id.
+    """
+    first = updates.groupBy(*KEY).agg(F.min("updated_at").alias("at"))
+    w = Window.partitionBy("player_id").orderBy("at", "game_id")
+    moves = first.select("game_id", F.lead("game_id").over(w).alias("next_game_id"), (F.unix_micros(F.lead("at").over(w)) - F.unix_micros("at")).alias("micros"))
+    moves = moves.where(F.col("next_game_id").isNotNull())
+    pairs = moves.groupBy("game_id", "next_game_id").agg(F.count(F.lit(1)).alias("n_players"), F.avg(F.col("micros") / 86_400_000_000).alias("mean_days"))
+    share = F.col("n_players") / F.sum("n_players").over(Window.partitionBy("game_id"))
+    return pairs.select("game_id", "next_game_id", "n_players", share.alias("share"), "mean_days")
+
+
 def known_as_of(updates: DataFrame, as_of: Column) -> DataFrame:
     """Updates received and in effect by ``as_of``."""
     return updates.where((F.col("received_at") <= as_of) & (F.col("updated_at") <= as_of))

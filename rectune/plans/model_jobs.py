@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rectune.operators import evaluation as EV
 from rectune.operators import metrics as M
 from rectune.operators import padding, sinks, splits, tuning
+from rectune.operators.calibration import curve_corners, fit_curve, with_probability
 from rectune.operators.factorization import (
     AlsParams,
     dataset_names,
@@ -37,19 +38,18 @@ DEFAULTS = AlsParams()
 
 
 @contextmanager
-def _sides(spark: SparkSession, tables: str):
+def cached_sides(spark: SparkSession, tables: str, *sides: str):
     """Train and test ratings of every spend dataset, parsed once and cached for the job.
 
     Every model job reads its ratings several times (id ranges, fit, prediction, counts); the
-    narrow parsed table is persisted for the job and released when it ends.
+    narrow parsed table is persisted for the job and released when it ends. If ``sides`` are named, only
+    their lines are read and parsed.
     """
     lines = T.spend_lines(spark, tables)
-    ratings = spend_ratings(lines).select("dataset", "side", "file", "line_no", "user_id", "item_id", "rating")
-    ratings = ratings.persist(StorageLevel.MEMORY_AND_DISK)
+    ratings = spend_ratings(lines.where(F.col("side").isin(*sides)) if sides else lines)
+    ratings = ratings.select("dataset", "side", "file", "line_no", "user_id", "item_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = ratings.where(F.col("side") == "train")
-        test = ratings.where(F.col("side") == "test")
-        yield train, test, dataset_names(ratings)
+        yield ratings.where(F.col("side") == "train"), ratings.where(F.col("side") == "test"), dataset_names(ratings)
     finally:
         ratings.unpersist()
 
@@ -66,7 +66,7 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 
 def _train_factors(spark, tables, params: AlsParams, job: str, out_dir):
-    with _sides(spark, tables) as (train, _, names):
+    with cached_sides(spark, tables, "train") as (train, _, names):
         fitted = fit_datasets(train, params, names)
         out = output_dir(spark, job, out_dir, tables)
         table = fitted.user_factors.select("dataset", F.lit("user").alias("kind"), "id", "features").unionByName(
@@ -89,7 +89,7 @@ def train_implicit(spark: SparkSession, tables: str, out_dir: str | None = None)
 def predict_pairs(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Score each test line with its factors; cold lines give no row and are counted per dataset."""
     out = output_dir(spark, "predict_pairs", out_dir, tables)
-    with _sides(spark, tables) as (train, test, names):
+    with cached_sides(spark, tables) as (train, test, names):
         scored = EV.score_holdout(train, test, DEFAULTS, names)
         scored = _stored(scored.select("dataset", "file", "line_no", "user_id", "item_id", "rating", "prediction"),
                          f"{out}/predictions")
@@ -102,7 +102,7 @@ def predict_pairs(spark: SparkSession, tables: str, out_dir: str | None = None)
 
 def evaluate_trial(spark: SparkSession, tables: str, params: AlsParams = DEFAULTS) -> DataFrame:
     """One trial per dataset: 0.1% hash holdout of the train side, fit, score, summarise."""
-    with _sides(spark, tables) as (train, _, names):
+    with cached_sides(spark, tables, "train") as (train, _, names):
         split = splits.hash_split(train, 0.999, 42)
         fit_part, held = split.where(F.col("part") == "train"), split.where(F.col("part") == "test")
         _, summary = EV.evaluate_holdout(fit_part, held, params, names)
@@ -113,7 +113,7 @@ def evaluate_trial(spark: SparkSession, tables: str, params: AlsParams = DEFAULT
 def evaluate_fixed_holdout(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Train on the whole train side, score the separate test side; write predictions and records."""
     run = output_dir(spark, "evaluate_fixed_holdout", out_dir, tables)
-    with _sides(spark, tables) as (train, test, names):
+    with cached_sides(spark, tables) as (train, test, names):
         scored, summary = EV.evaluate_holdout(train, test, DEFAULTS, names)
         scored = scored.persist()
         for name in names:
@@ -160,7 +160,7 @@ def cross_validate_augmented(spark: SparkSession, tables: str, n_folds: int = 4)
     Duplicates are kept. The last block of the fold numbering is never tested (see
     ``splits.assign_folds``); the fold number is recorded with every row.
     """
-    with _sides(spark, tables) as (train, test, names):
+    with cached_sides(spark, tables) as (train, test, names):
         folded = splits.assign_folds(test, n_folds).persist()
         fold_ids = sorted((r.dataset, r.fold) for r in folded.where("fold IS NOT NULL").select("dataset", "fold").distinct().collect())
         cols = ["dataset", "user_id", "item_id", "rating"]
@@ -178,7 +178,7 @@ def cross_validate_within(
     spark: SparkSession, tables: str, n_folds: int = 1000, test_times: int = 1
 ) -> DataFrame:
     """Fold the test side and train only on its other rows, for the first ``test_times`` folds."""
-    with _sides(spark, tables) as (_, test, names):
+    with cached_sides(spark, tables, "test") as (_, test, names):
         folded = splits.assign_folds(test, n_folds).persist()
         fold_ids = sorted((r.dataset, r.fold) for r in folded.where(F.col("fold") < test_times)
                           .select("dataset", "fold").distinct().collect())
@@ -193,7 +193,7 @@ def cross_validate_within(
 
 def head_holdout_evaluation(spark: SparkSession, tables: str, n: int = 3000) -> DataFrame:
     """Test on the first ``n`` train-side ratings of each dataset, train on the rest (disjoint)."""
-    with _sides(spark, tables) as (train, _, names):
+    with cached_sides(spark, tables, "train") as (train, _, names):
         split = splits.head_split(train, n).persist(StorageLevel.MEMORY_AND_DISK)
         scored = EV.score_holdout(split.where("part = 'train'"), split.where("part = 'test'"), DEFAULTS, names)
         out = _small(EV.summarize(split.where("part = 'test'"), scored, names=names).select(
@@ -208,7 +208,7 @@ def padded_holdout_evaluation(spark: SparkSession, tables: str) -> DataFrame:
 
     A dataset with a real user in the sentinel range, on either side, fails and has no row.
     """
-    with _sides(spark, tables) as (train, test, names):
+    with cached_sides(spark, tables) as (train, test, names):
         collisions = padding.sentinel_collisions(train.unionByName(test)).select("dataset").distinct()
         names = sorted(set(names) - {r.dataset for r in collisions.collect()})
         if not names:
@@ -222,22 +222,44 @@ def padded_holdout_evaluation(spark: SparkSession, tables: str) -> DataFrame:
 def evaluate_time_holdout(spark: SparkSession, tables: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Train on current ratings whose latest update precedes ``cutoff``; score the later pairs."""
     state = current_state(spark, tables, ("update_id", "saving", "updated_at"))
-    rated = snapshot_ratings(state).withColumn("dataset", F.lit("updates"))
+    rated = snapshot_ratings(state).select(F.lit("updates").alias("dataset"), "user_id", "item_id", "rating", "updated_at").persist()
     late = F.col("updated_at") >= _ts(cutoff)
     train, test = rated.where(~late), rated.where(late)
     scored = EV.score_holdout(train, test, DEFAULTS, ["updates"])
     n_train = train.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_train"))
-    return n_train.join(EV.summarize(test, scored), "dataset", "right").select(
+    out = _small(n_train.join(EV.summarize(test, scored, names=["updates"]), "dataset", "right").select(
         F.coalesce("n_train", F.lit(0)).alias("n_train"),
         "n_test", "n_scored", "mse", "tp", "fp", "fn", "tn"
-    )
+    ))
+    rated.unpersist()
+    return out
+
+
+def calibrate_predictions(spark: SparkSession, tables: str, train_weight: float = 0.9, out_dir: str | None = None) -> DataFrame:
+    """Probability of a positive rating for held-out train rows and all test rows, from a curve over the model's scores.
+
+    Each dataset's curve is fitted on train-side rows that its model hasn't seen, and written to ``curves``.
+    """
+    out = output_dir(spark, "calibrate_predictions", out_dir, tables)
+    with cached_sides(spark, tables) as (train, test, names):
+        split = splits.hash_split(train, train_weight, 42)
+        rest = split.where("part = 'test'").select("dataset", "file", "line_no", F.lit("calibration").alias("role"), "user_id", "item_id", "rating")
+        rest = rest.unionByName(test.select("dataset", "file", "line_no", F.lit("test").alias("role"), "user_id", "item_id", "rating"))
+        scored = EV.score_holdout(split.where("part = 'train'"), rest, DEFAULTS, names).persist()
+        curves = {d: fit_curve(scored.where((F.col("dataset") == d) & (F.col("role") == "calibration"))) for d in names}
+        corners = [curve_corners(spark, c).select(F.lit(d).alias("dataset"), "*") for d, c in curves.items()]
+        union_all(corners).write.mode("overwrite").parquet(f"{out}/curves")
+        rows = union_all([with_probability(scored.where(F.col("dataset") == d), c) for d, c in curves.items()])
+        rows = _stored(rows.select("dataset", "file", "line_no", "role", "rating", "prediction", "probability"), f"{out}/probabilities")
+        scored.unpersist()
+    return rows
 
 
 # --- recommendations -------------------------------------------------------------------------------
 
 def recommend_top_games(spark: SparkSession, tables: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """For every player with training ratings, the ``k`` best-scoring games they have not rated."""
-    with _sides(spark, tables) as (train, _, names):
+    with cached_sides(spark, tables, "train") as (train, _, names):
         fitted = fit_datasets(train, DEFAULTS, names)
         frames = []
         for d in names:
@@ -251,7 +273,7 @@ def recommend_top_games(spark: SparkSession, tables: str, k: int = 10, out_dir:
 def recommend_players_for_game(spark: SparkSession, tables: str, k: int = 100, out_dir: str | None = None) -> DataFrame:
     """For every catalogue game with factors, the ``k`` best-scoring players without a rating for it."""
     catalogue = T.games(spark, tables).select(F.col("game_id").cast("int").alias("id"))
-    with _sides(spark, tables) as (train, _, names):
+    with cached_sides(spark, tables, "train") as (train, _, names):
         fitted = fit_datasets(train, DEFAULTS, names)
         frames = []
         for d in names:
@@ -265,7 +287,7 @@ def recommend_players_for_game(spark: SparkSession, tables: str, k: int = 100, o
 
 def similar_games(spark: SparkSession, tables: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """For every game with factors, the ``k`` other games with the most similar factor vectors."""
-    with _sides(spark, tables) as (train, _, names):
+    with cached_sides(spark, tables, "train") as (train, _, names):
         fitted = fit_datasets(train, DEFAULTS, names)
         frames = [similar_items(fitted.factors(d)[1], k).withColumn("dataset", F.lit(d)) for d in names]
         out = union_all(frames).select("dataset", "item_id", "pos", "other_item_id", "similarity")
@@ -286,7 +308,7 @@ def tune_spend_recommender(
     """Explicit grid trials per spend dataset on one 0.1% hash holdout; records every trial."""
     trials = tuning.trials_of(tuning.parameter_grid(spark, max_trials))
     run = output_dir(spark, "tune_spend_recommender", out_dir, tables)
-    with _sides(spark, tables) as (train, _, names):
+    with cached_sides(spark, tables, "train") as (train, _, names):
         fit_part, held = _holdout_parts(train)
         return tuning.run_search(fit_part, held, trials, names, run, max_new_trials=max_new_trials)
 
@@ -295,7 +317,7 @@ def tune_implicit_recommender(spark: SparkSession, tables: str, max_trials: int
     """Implicit grid trials (rank x lambda x alpha) per spend dataset on the 0.1% hash holdout."""
     trials = tuning.trials_of(tuning.parameter_grid(spark, max_trials, implicit=True))
     run = output_dir(spark, "tune_implicit_recommender", out_dir, tables)
-    with _sides(spark, tables) as (train, _, names):
+    with cached_sides(spark, tables, "train") as (train, _, names):
         fit_part, held = _holdout_parts(train)
         res = tuning.run_search(fit_part, held, trials, names, run, implicit=True, write_predictions=False)
     return res.select("dataset", "group_id", "rank", "max_iter", "reg_param", "alpha",
@@ -347,7 +369,7 @@ def ranking_quality(spark: SparkSession, tables: str, k: int = 10, params: AlsPa
     game's positive share on the train side (ties to the smaller game id). Both lists come from the
     same top-k operator, the baseline as rank-1 factors (user 1.0, game = positive share).
     """
-    with _sides(spark, tables) as (train, test, names):
+    with cached_sides(spark, tables) as (train, test, names):
         relevant = test.where(F.col("rating") > 0).select("dataset", "user_id", "item_id")
         fitted = fit_datasets(train, params, names)
         share = train.groupBy("dataset", F.col("item_id").alias("id")).agg(F.avg("rating").alias("_s"))

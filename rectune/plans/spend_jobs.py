@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rectune.operators import lines as line_ops
 from rectune.operators import padding, splits, stats
+from rectune.operators.dense_core import dense_core
 from rectune.operators.factorization import dataset_names
 from rectune.operators.spend import (
     SPEND_CLASSIFIED_SQL,
@@ -25,12 +26,18 @@ from rectune.sources import tables as T
 _WITH = "WITH " + SPEND_CLASSIFIED_SQL
 
 
-def _accepted(spark: SparkSession, tables: str) -> DataFrame:
-    return accepted_spend(T.spend_lines(spark, tables))
+def _lines(spark: SparkSession, tables: str, side: str | None = None) -> DataFrame:
+    """Spend lines, of one side if named: a filter before the parse reaches the Parquet scan, one after it doesn't."""
+    lines = T.spend_lines(spark, tables)
+    return lines if side is None else lines.where(F.col("side") == side)
+
+
+def _accepted(spark: SparkSession, tables: str, side: str | None = None) -> DataFrame:
+    return accepted_spend(_lines(spark, tables, side))
 
 
-def _side(df: DataFrame, side: str) -> DataFrame:
-    return df.where(F.col("side") == side)
+def _ratings(spark: SparkSession, tables: str, side: str) -> DataFrame:
+    return spend_ratings(_lines(spark, tables, side))
 
 
 # --- ingestion ---------------------------------------------------------------------------------
@@ -276,8 +283,7 @@ GROUP BY 1
 
 def cold_start_report(spark: SparkSession, tables: str) -> DataFrame:
     """Test lines whose player, game or both never occur on the train side."""
-    acc = _accepted(spark, tables)
-    return stats.cold_start_report(_side(acc, "train"), _side(acc, "test"))
+    return stats.cold_start_report(_accepted(spark, tables, "train"), _accepted(spark, tables, "test"))
 
 
 _COLD_START_BODY = """
@@ -299,14 +305,12 @@ te AS (SELECT * FROM spend_accepted WHERE side = 'test')
 
 def popularity_baseline(spark: SparkSession, tables: str) -> DataFrame:
     """Score test lines with each game's mean train rating; MSE of the scored ones."""
-    acc = _accepted(spark, tables)
-    return stats.mean_score_baseline(_side(acc, "train"), _side(acc, "test"), "item_id")
+    return stats.mean_score_baseline(_accepted(spark, tables, "train"), _accepted(spark, tables, "test"), "item_id")
 
 
 def user_mean_baseline(spark: SparkSession, tables: str) -> DataFrame:
     """Score test lines with each player's mean train rating; MSE of the scored ones."""
-    acc = _accepted(spark, tables)
-    return stats.mean_score_baseline(_side(acc, "train"), _side(acc, "test"), "user_id")
+    return stats.mean_score_baseline(_accepted(spark, tables, "train"), _accepted(spark, tables, "test"), "user_id")
 
 
 _BASELINE_SQL = _WITH + """, means AS (
@@ -341,7 +345,7 @@ WHERE {_DRAW_SQL} < 0.1
 
 def random_holdout(spark: SparkSession, tables: str, train_weight: float = 0.999, seed: int = 42) -> DataFrame:
     """Tag train-side ratings train/test by the seeded pair hash."""
-    train = _side(spend_ratings(T.spend_lines(spark, tables)), "train")
+    train = _ratings(spark, tables, "train")
     return splits.hash_split(train, train_weight, seed).select(
         "dataset", "file", "line_no", "user_id", "item_id", "rating", "part"
     )
@@ -356,7 +360,7 @@ FROM spend_accepted WHERE side = 'train'
 
 def head_holdout(spark: SparkSession, tables: str, n: int = 3000) -> DataFrame:
     """The first ``n`` train-side ratings of each dataset (file, then line order) are the test part."""
-    train = _side(spend_ratings(T.spend_lines(spark, tables)), "train")
+    train = _ratings(spark, tables, "train")
     return splits.head_split(train, n).select("dataset", "file", "line_no", "user_id", "item_id", "rating", "part")
 
 
@@ -370,13 +374,13 @@ FROM spend_accepted WHERE side = 'train'
 
 def assign_folds(spark: SparkSession, tables: str, n_folds: int = 4) -> DataFrame:
     """Contiguous folds of each dataset's ordered test ratings; the last block is never tested."""
-    test = _side(spend_ratings(T.spend_lines(spark, tables)), "test")
+    test = _ratings(spark, tables, "test")
     return splits.assign_folds(test, n_folds).select("dataset", "file", "line_no", "idx", "fold")
 
 
 def assign_folds_cover_all(spark: SparkSession, tables: str, n_folds: int = 4) -> DataFrame:
     """Near-equal folds of each dataset's ordered test ratings that cover every row."""
-    test = _side(spend_ratings(T.spend_lines(spark, tables)), "test")
+    test = _ratings(spark, tables, "test")
     return splits.assign_folds(test, n_folds, cover_all=True).select("dataset", "file", "line_no", "idx", "fold")
 
 
@@ -399,16 +403,22 @@ SELECT dataset, file, line_no, idx, CAST((idx * 4) // n AS INTEGER) AS fold FROM
 """
 
 
+def dense_core_ratings(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """Train-side ratings left when players and games with fewer than ``k`` others are removed until none is left."""
+    ratings = _ratings(spark, tables, "train").select("dataset", "file", "line_no", "user_id", "item_id", "rating")
+    return dense_core(ratings, k)
+
+
 # --- padding -------------------------------------------------------------------------------------
 
 def pad_train(spark: SparkSession, tables: str) -> DataFrame:
     """Train-side ratings plus one zero rating per sentinel user on games 0..219."""
-    return padding.pad_train(_side(spend_ratings(T.spend_lines(spark, tables)), "train"))
+    return padding.pad_train(_ratings(spark, tables, "train"))
 
 
 def pad_test(spark: SparkSession, tables: str, target_item: int = padding.TARGET_GAME) -> DataFrame:
     """Test-side ratings plus 220 sentinel users rated 0 on the target game."""
-    return padding.pad_test(_side(spend_ratings(T.spend_lines(spark, tables)), "test"), target_item)
+    return padding.pad_test(_ratings(spark, tables, "test"), target_item)
 
 
 _PAD_SQL = _WITH + """, real AS (SELECT * FROM spend_accepted WHERE side = '{side}'),
@@ -436,7 +446,7 @@ def stage_counts(spark: SparkSession, tables: str, train_weight: float = 0.999,
         F.count_if(accepted & (F.col("side") == "train")).alias("parsed_train"),
         F.count_if(accepted & (F.col("side") == "test")).alias("parsed_test"),
     )
-    split = splits.hash_split(_side(spend_ratings(lines), "train"), train_weight, seed)
+    split = splits.hash_split(_ratings(spark, tables, "train"), train_weight, seed)
     fit_part, held = split.where(F.col("part") == "train"), split.where(F.col("part") == "test")
     scorable = stats.cold_start_report(fit_part, held).select("dataset", F.col("n_scorable").alias("scorable"))
     sizes = split.groupBy("dataset").agg(

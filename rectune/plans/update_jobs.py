@@ -13,6 +13,7 @@ from rectune.functions.time import utc_date
 from rectune.operators import engagement as E
 from rectune.operators import updates as U
 from rectune.operators.sinks import path_exists
+from rectune.operators.spend import SPEND_CLASSIFIED_SQL, spend_ratings
 from rectune.session import output_dir
 from rectune.sources import tables as T
 
@@ -181,6 +182,76 @@ def approx_spend_quantiles(spark: SparkSession, tables: str, accuracy: int = 100
     )
 
 
+def utc_month(ts):
+    """First day of the UTC calendar month of an instant."""
+    return F.trunc(utc_date(ts), "month")
+
+
+def monthly_game_deposits(spark: SparkSession, tables: str) -> DataFrame:
+    """Money deposited and refunded per game and UTC month of the event, from the feed's running totals."""
+    updates = _updates(spark, tables).select("update_id", *U.KEY, "saving", "updated_at")
+    return U.monthly_deposits(updates, utc_month(F.col("updated_at")))
+
+
+MONTHLY_GAME_DEPOSITS_SQL = """
+WITH per AS (
+  SELECT player_id, game_id, updated_at, arg_max(struct_pack(s := saving), update_id).s AS saving FROM spend_updates GROUP BY ALL
+),
+changes AS (
+  SELECT *, saving - coalesce(lag(saving) OVER (PARTITION BY player_id, game_id ORDER BY updated_at), 0) AS change
+  FROM per WHERE isfinite(saving)
+)
+SELECT game_id, CAST(date_trunc('month', timezone('UTC', updated_at)) AS DATE) AS month, count(DISTINCT player_id) AS n_players,
+       sum(greatest(change, 0)) AS deposited, sum(greatest(-change, 0)) AS refunded
+FROM changes GROUP BY 1, 2
+"""
+
+
+def next_game_moves(spark: SparkSession, tables: str) -> DataFrame:
+    """Which game players take up after which, how many do, and how soon."""
+    return U.next_games(_updates(spark, tables).select(*U.KEY, "updated_at"))
+
+
+NEXT_GAME_MOVES_SQL = """
+WITH first AS (SELECT player_id, game_id, min(updated_at) AS started FROM spend_updates GROUP BY ALL),
+moves AS (
+  SELECT game_id, lead(game_id) OVER w AS next_game_id, (epoch_us(lead(started) OVER w) - epoch_us(started)) / 86400e6 AS days
+  FROM first WINDOW w AS (PARTITION BY player_id ORDER BY started, game_id)
+)
+SELECT game_id, next_game_id, count(*) AS n_players, count(*) / sum(count(*)) OVER (PARTITION BY game_id) AS share, avg(days) AS mean_days
+FROM moves WHERE next_game_id IS NOT NULL GROUP BY game_id, next_game_id
+"""
+
+
+def reconcile_rating_sources(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Per game, how many player-game pairs the exports and the feed rate alike, differently, or only in one of them.
+
+    Pairs rated differently are written to ``differences`` with both ratings.
+    """
+    out = output_dir(spark, "reconcile_rating_sources", out_dir, tables)
+    exported = spend_ratings(T.spend_lines(spark, tables)).groupBy("user_id", "item_id").agg(F.max("rating").alias("export_rating"))
+    fed = ratings_from_updates(spark, tables).withColumnRenamed("rating", "feed_rating")
+    both = exported.join(fed, ["user_id", "item_id"], "full").persist()
+    a, b = F.col("export_rating"), F.col("feed_rating")
+    both.where(a != b).write.mode("overwrite").parquet(f"{out}/differences")
+    counts = both.groupBy("item_id").agg(
+        F.count_if(a == b).alias("n_equal"), F.count_if(a > b).alias("n_export_higher"), F.count_if(a < b).alias("n_feed_higher"),
+        F.count_if(b.isNull()).alias("n_export_only"), F.count_if(a.isNull()).alias("n_feed_only"))
+    counts.write.mode("overwrite").parquet(f"{out}/counts")
+    both.unpersist()
+    return spark.read.parquet(f"{out}/counts")
+
+
+RECONCILE_RATING_SOURCES_SQL = "WITH " + SPEND_CLASSIFIED_SQL + "," + _LATEST_SQL.format(src="spend_updates") + """,
+exported AS (SELECT user_id, item_id, max(rating) AS e FROM spend_accepted GROUP BY ALL),
+fed AS (SELECT player_id AS user_id, game_id AS item_id, CASE WHEN saving >= 1000 THEN 1.0 ELSE 0.0 END AS f
+        FROM latest WHERE saving IS NOT NULL AND NOT isnan(saving))
+SELECT CAST(item_id AS INTEGER) AS item_id, count(*) FILTER (WHERE e = f) AS n_equal, count(*) FILTER (WHERE e > f) AS n_export_higher,
+       count(*) FILTER (WHERE e < f) AS n_feed_higher, count(*) FILTER (WHERE f IS NULL) AS n_export_only, count(*) FILTER (WHERE e IS NULL) AS n_feed_only
+FROM exported FULL JOIN fed USING (user_id, item_id) GROUP BY 1
+"""
+
+
 # --- incremental keyed merge ----------------------------------------------------------------------
 
 STATE_COLUMNS = ["player_id", "game_id", "update_id", "saving", "login_days", "source", "updated_at"]

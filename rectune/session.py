@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(
@@ -67,6 +68,14 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, most: int = 200_000) -> DataFrame:
+    """A table of short rows, marked for broadcast if it has at most ``most`` of them; else as it is.
+
+    The count is an action, so this suits summaries of large tables, whose size Spark can't tell beforehand.
+    """
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def output_dir(spark: SparkSession, job: str, out_dir: str | None = None, inputs: str | None = None) -> str:
     """Where a job writes its tables: ``out_dir`` if given, else ``<warehouse>/rectune/<job>/<key>``.
 

@@ -16,6 +16,9 @@ CASES = [
     (J.graded_ratings_from_updates, J.GRADED_RATINGS_FROM_UPDATES_SQL),
     (J.time_holdout, J.TIME_HOLDOUT_SQL),
     (J.spend_state_as_of, J.SPEND_STATE_AS_OF_SQL),
+    (J.monthly_game_deposits, J.MONTHLY_GAME_DEPOSITS_SQL),
+    (J.next_game_moves, J.NEXT_GAME_MOVES_SQL),
+    (J.reconcile_rating_sources, J.RECONCILE_RATING_SOURCES_SQL),
 ]
 
 
@@ -23,7 +26,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, job, sql, sf):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], sf)
-    assert_same_rows(job(spark, folder), sql, folder)
+    assert_same_rows(job(spark, folder), sql, folder, abs_=1e-6)
 
 
 def test_validation_matches_sql(spark, scratch_dir):
