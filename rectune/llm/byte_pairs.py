@@ -68,19 +68,26 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words of all texts, the order in which texts were taken, and the number of words of each.
 
-    A word is written with its line end, without its space, or after a tab if it has neither or is a piece of
-    a text with other white space.
+    A word is written with its line end, without its space, or after a tab if it has neither. A piece that ``PATTERN``
+    cut from a text with other white space follows a vertical tab.
     """
     other = pc.match_substring_regex(texts, OTHER_SPACE)
     plain = pc.binary_join_element_wise("\t", texts.filter(pc.invert(other)), "")
     plain = pc.split_pattern(pc.replace_substring(plain, "\n", " \n"), " ")
     cut = regex.compile(PATTERN)
-    pieces = [["\t" + p for p in cut.findall(t)] for t in texts.filter(other).to_pylist()]
+    pieces = [["\v" + p for p in cut.findall(t)] for t in texts.filter(other).to_pylist()]
     words = pa.concat_arrays([plain.flatten(), pa.array([p for ps in pieces for p in ps], texts.type)])
     order = np.argsort(other.to_numpy(zero_copy_only=False), kind="stable")
     return words, order, np.r_[pc.list_value_length(plain).to_numpy(zero_copy_only=False), [len(p) for p in pieces]].astype(np.int32)
 
 
+def _word_ids(encoder: tiktoken.Encoding, word: str) -> list[int]:
+    """Ids of a word as ``_words`` writes it. Pieces skip the library's own search for them, which fails on very long white space."""
+    if word[:1] == "\v":
+        return encoder._encode_single_piece(word[1:])
+    return encoder.encode_ordinary(word[1:] if word[:1] == "\t" else word if word[:1] == "\n" else " " + word)
+
+
 def _deal(buckets: int, places: bool) -> Callable:
     """For each run of documents its distinct words by bucket, or with ``places`` one row that tells how to put them in order.
 
@@ -153,7 +160,7 @@ def encode(docs: DataFrame, ranks: str, with_bytes: bool = False) -> DataFrame:
                     known.clear()
                 for w in words:
                     if w not in known:
-                        known[w] = array("i", encoder.encode_ordinary(w[1:] if w[0] == "\t" else w if w[0] == "\n" else " " + w)).tobytes()
+                        known[w] = array("i", _word_ids(encoder, w)).tobytes()
                 found = [known[w] for w in words]
                 sizes.append(pack_numbers(np.fromiter(map(len, found), np.int32, len(found)) // 4))
                 ids.append(pack_numbers(np.frombuffer(b"".join(found), np.int32)))

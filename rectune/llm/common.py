@@ -32,11 +32,6 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
-def if_small(df: DataFrame, most: int = 200_000) -> DataFrame:
-    """A table of short rows, marked for broadcast if it has at most ``most`` of them; else as it is."""
-    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
-
-
 def ascii_lower(c: Column) -> Column:
     return F.translate(c, UPPER, LOWER)
 

@@ -22,7 +22,7 @@ from rectune.sources.tables import read_table
 
 #: Walks, and steps sampled from each. Of items at the largest allowed distance, these find over 99 in 100.
 WALKS, SAMPLED = 32, 2
-#: Edits allowed for each hundred words of an item; items of fewer words than ``SHORTEST`` are left out.
+#: Edits allowed for each hundred words of an item; items of fewer words than ``SHORTEST`` allow none and are looked up as they are.
 EDITS, SHORTEST = 20, 5
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,7 +86,7 @@ def best_passage(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
 
 
 def _prepare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each item's word hashes, size class, grams and keys."""
+    """Each item's word hashes, size class, grams and keys. A short item's class is its number of words below zero."""
     for df in frames:
         out = []
         for item, text in zip(df["item_id"], df["text"]):
@@ -95,6 +95,9 @@ def _prepare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 c = len(words).bit_length()
                 out.append((item, c, words.view(np.int64), shingle_hashes(words, size_class(c)[0]).view(np.int64),
                             walk_keys(words, np.zeros(1, np.int64), c)[0].view(np.int64)))
+            elif len(words):
+                whole = shingle_hashes(words, len(words)).view(np.int64)
+                out.append((item, -len(words), words.view(np.int64), whole, whole))
         yield pd.DataFrame(out, columns=["item_id", "c", "item", "grams", "keys"])
 
 
@@ -106,6 +109,7 @@ def _regions(grams: dict[int, np.ndarray], keys: np.ndarray):
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         has, known = {c: np.unpackbits(g).astype(bool) for c, g in grams.items()}, np.unpackbits(keys).astype(bool)
+        short = {-c: has.pop(c) for c in list(has) if c < 0}
         # Most texts have next to no gram of any item; one look at all classes with a gram size tells.
         sizes = {q: [c for c in has if size_class(c)[0] == q] for q in {size_class(c)[0] for c in has}}
         any_class = {q: np.logical_or.reduce([has[c] for c in classes]) for q, classes in sizes.items()}
@@ -113,6 +117,11 @@ def _regions(grams: dict[int, np.ndarray], keys: np.ndarray):
             out = []
             for doc, text in zip(df["doc"], df["text"]):
                 words = word_hashes(text)
+                for n, flags in short.items():
+                    whole = shingle_hashes(words, n)
+                    at = np.flatnonzero(flags[whole & np.uint64(FILTER - 1)])
+                    keys_at, first_at = np.unique(whole[at], return_index=True)
+                    out += [(doc, int(i), words[i : i + n].view(np.int64), np.array([key]).view(np.int64)) for key, i in zip(keys_at, at[first_at])]
                 grams_of = {q: shingle_hashes(words, q) & np.uint64(FILTER - 1) for q in sizes}
                 seen = {q: np.count_nonzero(any_class[q][g]) for q, g in grams_of.items()}
                 for c, flags in has.items():
@@ -154,7 +163,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Tasks get two filters of a fixed number of bits: grams of items, which by counting rule out windows that can't hold
     one, and keys of items. Regions that remain are joined to the items by key, and each pair is verified
-    exactly. Null and empty texts hold and match nothing, nor do items of fewer than ``SHORTEST`` words.
+    exactly. Null and empty texts and items hold and match nothing.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
@@ -167,7 +176,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     regions = docs.select(document_key(docs).alias("doc"), "text").mapInPandas(
         _regions(grams, bit_filter(keyed.select("key"))),
         f"doc struct<doc_id:{kind},text_hash:bigint>, start int, words array<long>, keys array<long>")
-    pairs = regions.select("doc", "start", "words", F.explode("keys").alias("key")).join(keyed, "key")
+    # Verifying after the shuffle that the best match needs anyway leaves one Python function to each task.
+    pairs = regions.select("doc", "start", "words", F.explode("keys").alias("key")).join(keyed, "key").repartition("doc", "item_id")
     found = pairs.select("doc", "start", "item_id", F.size("item").alias("size"), _verify("item", "words").alias("match"))
     found = found.where(100 * F.col("match.edits") <= EDITS * F.col("size"))
     return found.groupBy("doc", "item_id").agg(F.min(F.struct("match.edits", (F.col("start") + F.col("match.offset")).alias("start"), "match.n_words")).alias("best")).select(

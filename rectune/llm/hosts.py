@@ -64,6 +64,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.unionByName(domain_links(hosts)).distinct()
 
 
+def _packed(df: DataFrame, rows: int = 500_000) -> tuple[DataFrame, bool]:
+    """A written table in partitions of about so many rows, and whether it has just one: each round shuffles a piece of each partition."""
+    n = df.count() // rows + 1
+    return df.coalesce(n), n == 1
+
+
 def spread_trust(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-4, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank of trust along links and of distrust against them.
 
@@ -74,18 +80,21 @@ def spread_trust(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-4, da
     edges = links.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to")).unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to")))
     out = edges.groupBy("kind", "host").agg(F.count("*").alias("degree"))
-    edges = materialize(edges.join(out, ["kind", "host"]))
+    edges, few = _packed(materialize(edges.join(out, ["kind", "host"])))
     start = materialize(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score"))
                         .where("score > 0"))
+    start, few_seeds = _packed(start)
+    # A graph of few edges has few scores too, which then go to the edges instead of both being shuffled.
+    sent = F.broadcast if few and few_seeds else lambda scores: scores
     seed = start.withColumn("score", F.col("score") * (1 - damping))
     total = start.agg(F.sum("score")).first()[0] or 0.0
     score, change = start, total
     while change > tolerance * total:
         before = score.select("kind", "host", (-F.col("score")).alias("score"))
         for _ in range(4):
-            passed = edges.join(score, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("score") / F.col("degree")).alias("score"))
+            passed = edges.join(sent(score), ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("score") / F.col("degree")).alias("score"))
             score = seed.select("kind", "host", "score").unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        score = materialize(score)
+        score = _packed(materialize(score))[0]
         moved = score.unionByName(before).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("by"))
         change = moved.agg(F.sum("by")).first()[0]
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)

@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rectune.llm.common import documents, if_small
+from rectune.llm.common import documents
 from rectune.operators.splits import row_index, running_total
-from rectune.session import materialize
+from rectune.session import broadcast_if_small, materialize
 
 #: Levels of the tree that one shuffle works out: blocks of 2 to this power neighbouring nodes shrink to one.
 HEIGHT = 12
@@ -116,7 +116,7 @@ def _among_groups(roots: DataFrame, height: int) -> DataFrame:
     roots = materialize(roots)
     ordered = row_index(roots.select(F.col("tree").alias("name"), "leaf"), ["name"], [], "at", "n").withColumn("tree", F.lit(""))
     found = materialize(_prove(ordered, height, _last_root).select(F.col("name").alias("tree"), "steps", "root"))
-    return roots.join(if_small(found), "tree").withColumn("subroot", F.col("leaf"))
+    return roots.join(broadcast_if_small(found), "tree").withColumn("subroot", F.col("leaf"))
 
 
 def merkle_proofs(leaves: DataFrame, group: str, keep: Sequence[str] = (), height: int = HEIGHT) -> DataFrame:
@@ -130,7 +130,7 @@ def merkle_proofs(leaves: DataFrame, group: str, keep: Sequence[str] = (), heigh
     sizes = materialize(named.groupBy("tree").agg(F.count("*").alias("n")))
     carried = ["doc_id", *keep]  # as text, since pandas would turn numbers into floating point where some are null
     nodes = with_places(named).withColumns({c: F.col(c).cast("string") for c in carried})
-    proofs = _prove(materialize(nodes.join(if_small(sizes), "tree")), height, lambda roots: _among_groups(roots, height))
+    proofs = _prove(materialize(nodes.join(broadcast_if_small(sizes), "tree")), height, lambda roots: _among_groups(roots, height))
     doc_id, *kept = [F.col(c).cast(leaves.schema[c].dataType).alias(c) for c in carried]
     return proofs.select(doc_id, "leaf", *kept, "subroot", "root", "steps")
 

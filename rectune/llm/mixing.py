@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rectune.llm.common import GAP, documents, if_small
+from rectune.llm.common import GAP, documents
 from rectune.operators.splits import row_index, running_total
-from rectune.session import materialize
+from rectune.session import broadcast_if_small, materialize
 
 #: Shares of sources in code point order, from the start again after the last one.
 WEIGHTS = (1, 2, 3)
@@ -87,7 +87,7 @@ def plan_mixture(docs: DataFrame, weights: DataFrame | Sequence[float] = WEIGHTS
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     plan = materialize(plan.withColumn("epochs", epochs).withColumn("_group", _group()))
     part = plan.select("_group", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest")).where("rest > 0")
-    keys = docs.select(_group().alias("_group"), "key", "doc_id", "size").join(if_small(part), "_group")
+    keys = docs.select(_group().alias("_group"), "key", "doc_id", "size").join(broadcast_if_small(part), "_group")
     ordered = running_total(keys, ["key", "doc_id"], "size", ["_group"])
     last = ordered.where(F.col("_cum") - F.col("size") / 2 < F.col("rest")).groupBy("_group").agg(F.max(F.struct("key", "doc_id")).alias("last"))
     return materialize(plan.join(last, "_group", "left").drop("_group"))
@@ -96,7 +96,7 @@ def plan_mixture(docs: DataFrame, weights: DataFrame | Sequence[float] = WEIGHTS
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` with ``copies``, the times that the mixture holds each document, and its source's ``source_size`` and ``target``."""
     found = plan.select(_group().alias("_group"), "source_size", "target", "epochs", "last")
-    joined = docs.withColumn("_group", _group()).join(if_small(found), "_group", "left")
+    joined = docs.withColumn("_group", _group()).join(broadcast_if_small(found), "_group", "left")
     more = F.coalesce(F.struct("key", "doc_id") <= F.col("last"), F.lit(False)).cast("int")
     return joined.withColumn("copies", F.col("epochs") + more).drop("_group", "epochs", "last")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rectune.llm.common import GAP, documents
+from rectune.session import materialize
 from rectune.sources.tables import read_table
 
 #: Characters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese, with their punctuation.
@@ -66,14 +67,18 @@ def _plain_words(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
 
 
-def toxic_words(docs: DataFrame, labels: DataFrame) -> list[str]:
+def toxic_words(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> list[str]:
     """Words typical of toxic documents, learned from those that ``labels`` (``doc_id``, ``toxic``) covers.
 
     A word's weight is the logarithm of its odds to stand in a toxic document over those to stand in another
     one. It counts as toxic if its odds are three times as high even at two standard errors below the weight,
     so neither rare words nor those common everywhere get in.
+
+    At most ``most`` labels count, those whose ids have the smallest hashes. So they can be broadcast, texts needn't travel
+    to meet them, and the number of words stays bounded too.
     """
-    known = docs.join(labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic")), "doc_id")
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
+    known = materialize(docs.join(F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)), "doc_id").select("toxic", "text"))
     n = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     seen = known.select("toxic", F.explode(F.array_distinct(_plain_words(F.col("text")))).alias("word")).where("word != ''")
     counts = seen.groupBy("word").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_other"))

@@ -20,7 +20,7 @@ from rectune.llm.common import documents
 from rectune.llm.units import PIECES, Irregular, UnitCache, byte_letters
 
 #: Runs of white space before a word: the cut at their end falls elsewhere if the text ends there.
-INNER_SPACE = regex.compile(r"\s{2,}(?=\S)")
+INNER_SPACE = regex.compile(r"(?<!\s)\s{2,}+(?=\S)")
 TOKENIZER = "byte_bpe_50k.json"
 CACHE = 500_000
 
