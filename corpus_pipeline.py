@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rectune.llm import byte_pairs, contamination, lines, near_duplicates, quality
 from rectune.llm.common import document_key, documents
-from rectune.session import output_dir
+from rectune.session import materialize, output_dir
 from rectune.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -32,7 +32,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that many documents share from all but one; documents of which nothing but space is left go."""
     docs = docs.select(*COLUMNS)
-    cut = lines.with_bitmaps(docs, lines.shared_line_bitmaps(docs)).withColumn("text", lines.kept_text("text", "keep"))
+    # Written bitmaps leave one Python function to the tasks that cut the texts.
+    cut = lines.with_bitmaps(docs, materialize(lines.shared_line_bitmaps(docs))).withColumn("text", lines.kept_text("text", "keep"))
     cut = cut.where(F.col("keep").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return cut.withColumn("n_chars", F.when(F.col("keep").isNull(), F.col("n_chars")).otherwise(length)).select(*COLUMNS)
