@@ -52,7 +52,8 @@ def _expand(size: int, wanted: np.ndarray):
         for df in frames:
             df = df[flags[df["text_hash"].to_numpy(np.int64) & (FILTER - 1)]]
             sets = [s for t in df["text"] if len(s := shingle_set(t, size))]
-            yield pd.DataFrame({"set_id": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
+            # Rows, not columns: without any row, a column would count as one of numbers.
+            yield pd.DataFrame([(xxhash.xxh3_128_digest(s.tobytes()), s.view(np.int64)) for s in sets], columns=["set_id", "shingles"])
     return run
 
 
@@ -63,7 +64,7 @@ def _in_company(rows: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _similar(n: Column, m: Column, both: Column, percent: int) -> Column:
-    return 100 * both >= percent * (n + m - both)
+    return 100 * both.cast("long") >= percent * (n.cast("long") + m - both)
 
 
 def _confirm(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -148,7 +149,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     again = keyed.select("doc.text_hash", "text").mapInPandas(_expand(size, wanted), "set_id binary, shingles array<long>")
     full = materialize(again.join(candidates.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
     shared = _in_company(full.select("set_id", F.explode("shingles").alias("shingle")), ["shingle"]).groupBy("set_id").agg(F.count("*").alias("shared"))
-    able = candidates.join(shared, "set_id").where(100 * F.col("shared") >= percent * F.col("n"))
+    able = candidates.join(shared, "set_id").where(100 * F.col("shared") >= percent * F.col("n").cast("long"))
     keys = F.flatten(F.transform("rows", lambda r, i: F.transform("cols", lambda c, j: F.xxhash64(i, r, j, c))))
     members = materialize(able.select("set_id", "n", "shared", F.explode(keys).alias("key")))
 
