@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,7 @@ def _deal(buckets: int, places: bool) -> Callable:
     """For each run of documents its distinct words by bucket, or with ``places`` one row that tells how to put them in order.
 
     A run is named by the partition and its number in it, so the input must be a table that reads the same again.
+    ``words_hash`` tells whether it did: it covers the run's distinct words in their order, on which all places rest.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -103,19 +105,22 @@ def _deal(buckets: int, places: bool) -> Callable:
                 words, order, counts = _words(texts.slice(start, end - start))
                 coded = words.dictionary_encode()
                 distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-                bucket = (pd.util.hash_array(distinct, categorize=False) % np.uint64(buckets)).astype(np.int32)
+                hashes = pd.util.hash_array(distinct, categorize=False)
+                words_hash = np.uint64(xxhash.xxh3_64_intdigest(hashes.tobytes())).astype(np.int64)
+                bucket = (hashes % np.uint64(buckets)).astype(np.int32)
                 by_bucket = np.argsort(bucket, kind="stable")
                 if places:
                     place = np.empty(len(distinct), np.int32)
                     place[by_bucket] = np.arange(len(distinct))
-                    row = {"run": [number], "doc_ids": [ids.slice(start, end - start).take(pa.array(order)).to_pylist()],
+                    row = {"run": [number], "words_hash": [words_hash], "doc_ids": [ids.slice(start, end - start).take(pa.array(order)).to_pylist()],
                            "counts": [counts], "places": [pack_numbers(place[coded.indices.to_numpy()])]}
                     yield pa.RecordBatch.from_pydict(row, pa.schema(
-                        {"run": pa.int64(), "doc_ids": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "places": pa.binary()}))
+                        {"run": pa.int64(), "words_hash": pa.int64(), "doc_ids": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "places": pa.binary()}))
                 else:
                     used, first = np.unique(bucket[by_bucket], return_index=True)
                     lists = [json.dumps(w.tolist(), ensure_ascii=False).encode() for w in np.split(distinct[by_bucket], first[1:])]
-                    yield pa.RecordBatch.from_pydict({"run": np.full(len(used), number), "bucket": used, "words": list(map(zstandard.compress, lists))})
+                    yield pa.RecordBatch.from_pydict({"run": np.full(len(used), number), "words_hash": np.full(len(used), words_hash), "bucket": used,
+                                                      "words": list(map(zstandard.compress, lists))})
                 number += 1
     return run
 
@@ -126,6 +131,8 @@ def _token_bytes(ids: pd.Series, table: np.ndarray) -> list[bytes]:
 
 def _put_back(run: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
     """Put the ids of one run's words in order and cut them into documents."""
+    if run.empty or encoded.empty:
+        raise RuntimeError("the documents were read in other partitions or with other texts the second time; encode a written table")
     encoded, run = encoded.sort_values("bucket"), run.iloc[0]
     sizes = np.concatenate([unpack_numbers(s) for s in encoded["sizes"]]).astype(np.int64)
     values = np.concatenate([unpack_numbers(i) for i in encoded["ids"]])
@@ -143,7 +150,7 @@ def encode(docs: DataFrame, ranks: str, with_bytes: bool = False) -> DataFrame:
 
     ``with_bytes`` also decodes the ids, as ``decode`` does, in the tasks that hold them anyway.
 
-    ``docs`` must read the same again (a table, or the result of a checkpoint). Texts are cut by ``PATTERN``; equal
+    ``docs`` must read the same again (a table, or the result of a checkpoint); the job fails if it doesn't. Texts are cut by ``PATTERN``; equal
     words meet in one task, which encodes them once as long as it remembers them. Null and empty texts have no
     ids. Every row is encoded by itself, also where ids repeat or are null.
     """
@@ -164,12 +171,12 @@ def encode(docs: DataFrame, ranks: str, with_bytes: bool = False) -> DataFrame:
                 found = [known[w] for w in words]
                 sizes.append(pack_numbers(np.fromiter(map(len, found), np.int32, len(found)) // 4))
                 ids.append(pack_numbers(np.frombuffer(b"".join(found), np.int32)))
-            yield pd.DataFrame({"run": df["run"], "bucket": df["bucket"], "sizes": sizes, "ids": ids})
+            yield pd.DataFrame({"run": df["run"], "words_hash": df["words_hash"], "bucket": df["bucket"], "sizes": sizes, "ids": ids})
 
-    words = docs.mapInArrow(_deal(buckets, places=False), "run long, bucket int, words binary")
-    encoded = words.repartitionById(buckets, "bucket").mapInPandas(look_up, "run long, bucket int, sizes binary, ids binary")
-    runs = docs.mapInArrow(_deal(buckets, places=True), "run long, doc_ids array<long>, counts array<int>, places binary")
-    together = runs.groupBy("run").cogroup(encoded.groupBy("run"))
+    words = docs.mapInArrow(_deal(buckets, places=False), "run long, words_hash long, bucket int, words binary")
+    encoded = words.repartitionById(buckets, "bucket").mapInPandas(look_up, "run long, words_hash long, bucket int, sizes binary, ids binary")
+    runs = docs.mapInArrow(_deal(buckets, places=True), "run long, words_hash long, doc_ids array<long>, counts array<int>, places binary")
+    together = runs.groupBy("run", "words_hash").cogroup(encoded.groupBy("run", "words_hash"))
     if not with_bytes:
         return together.applyInPandas(_put_back, "doc_id long, ids array<int>")
 
