@@ -23,8 +23,8 @@ from rectune.session import output_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 END = 2
-#: Texts from which the dictionary is trained, and its size in bytes.
-DICTIONARY_TEXTS, DICTIONARY_BYTES = 400, 1 << 16
+#: Texts from which the dictionary is trained, bytes of ids taken from each at most, and the dictionary's size in bytes.
+DICTIONARY_TEXTS, SAMPLE_BYTES, DICTIONARY_BYTES = 400, 1 << 16, 1 << 16
 #: Characters whose ids share a block.
 BLOCK = 1 << 21
 BLOCKS = """part int, number int, first_id long, last_id long, doc_ids array<long>, starts array<long>, counts array<int>,
@@ -57,14 +57,23 @@ def encoder(path: str) -> Callable[[str | None], np.ndarray]:
     return encode
 
 
+def id_samples(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The first ``SAMPLE_BYTES`` of the id arrays of ``DICTIONARY_TEXTS`` texts, picked by hash and encoded where they lie."""
+    picked = [r.doc_id for r in docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(DICTIONARY_TEXTS).collect()]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for df in frames:
+            yield pd.DataFrame({"ids": [encoder(tokenizer)(t).tobytes()[:SAMPLE_BYTES] for t in df["text"]]})
+
+    return docs.where(F.col("doc_id").isin(picked)).select("text").mapInPandas(run, "ids binary").limit(DICTIONARY_TEXTS)
+
+
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
-    """A zstandard dictionary from the id arrays of ``DICTIONARY_TEXTS`` texts, picked by hash.
+    """A zstandard dictionary for id arrays, trained on ``id_samples``.
 
     Too few or too small samples can't be trained on; then the ids themselves serve as the dictionary.
     """
-    picked = [r.doc_id for r in docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(DICTIONARY_TEXTS).collect()]
-    texts = docs.where(F.col("doc_id").isin(picked)).select("text").limit(DICTIONARY_TEXTS).toPandas()["text"]
-    samples = [encoder(tokenizer)(t).tobytes() for t in texts]
+    samples = [bytes(r.ids) for r in id_samples(docs, tokenizer).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
