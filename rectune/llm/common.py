@@ -89,21 +89,28 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+#: Edges of a graph that share a partition.
+EDGES = 20_000
+
+
 def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components: every ``node`` with the smallest node it can reach as ``label``.
 
-    ``edges`` has columns ``a`` and ``b``, both found in ``nodes``. Each round hands labels over all
+    ``edges`` is a written table with columns ``a`` and ``b``, both found in ``nodes``. Each round hands labels over all
     edges and then follows labels of labels, so the number of rounds grows with the logarithm of
-    the longest path. Every round is written to the checkpoint folder.
+    the longest path. Every round is written to the checkpoint folder, in as many partitions as the number of edges
+    needs: rounds are many, and a file for each of the session's shuffle partitions would outweigh a small graph.
     """
-    both = materialize(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    partitions = edges.count() // EDGES + 1
+    written = lambda df: materialize(df.coalesce(partitions))
+    both = written(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     touched = both.select(F.col("a").alias("node")).distinct()
-    labels = materialize(touched.withColumn("label", F.col("node")))
+    labels = written(touched.withColumn("label", F.col("node")))
     while True:
         heard = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        lowest = materialize(labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label")))
+        lowest = written(labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label")))
         of_label = lowest.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        new = materialize(lowest.join(of_label, "label").select("node", F.col("further").alias("label")))
+        new = written(lowest.join(of_label, "label").select("node", F.col("further").alias("label")))
         old = labels.withColumnRenamed("label", "old")
         if new.join(old, "node").where(F.col("old") != F.col("label")).isEmpty():
             break

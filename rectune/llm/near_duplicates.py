@@ -118,8 +118,11 @@ def _links(members: DataFrame, candidates: DataFrame, full: DataFrame, percent:
                   # Each pair counts in the first band that it has in common.
                   & (F.array_position(same("rows"), True) == F.col("x.band") + 1) & F.exists(same("cols"), lambda v: v)
                   & _similar(F.col("x.n"), F.col("y.n"), both, percent))
-    more = materialize(more.select(*_pair(F.col("x.set_id"), F.col("y.set_id"))))
-    return component_labels(nodes, edges.unionByName(more)).select(F.col("node").alias("set_id"), "label")
+    # The components found so far are the nodes of what is left to join up.
+    more = materialize(more.select(*_pair(F.col("x.label"), F.col("y.label"))).distinct())
+    joined = component_labels(more.select(F.explode(F.array("a", "b")).alias("node")).distinct(), more)
+    return label.join(joined.select(F.col("node").alias("label"), F.col("label").alias("lowest")), "label", "left").select(
+        "set_id", F.coalesce("lowest", "label").alias("label"))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
