@@ -33,7 +33,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that many documents share from all but one; documents of which nothing but space is left go."""
     docs = docs.select(*COLUMNS)
     # Written bitmaps leave one Python function to the tasks that cut the texts.
-    cut = lines.with_bitmaps(docs, materialize(lines.shared_line_bitmaps(docs))).withColumn("text", lines.kept_text("text", "keep"))
+    cut = lines.with_bitmaps(docs, materialize(lines.shared_line_bitmaps(docs))).withColumn("text", lines.kept_text(F.col("text"), F.col("keep")))
     cut = cut.where(F.col("keep").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return cut.withColumn("n_chars", F.when(F.col("keep").isNull(), F.col("n_chars")).otherwise(length)).select(*COLUMNS)
