@@ -11,37 +11,36 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType
 
-from rectune.llm.common import SPACE, document_key, documents
+from rectune.llm.common import SPACE, document_key, documents, slices
 from rectune.session import materialize
 
 _SPACE = SPACE.encode()
+#: Characters of text whose lines are in memory together; a longer text is by itself.
+SLICE = 1 << 22
 
 
 def pack_bits(flags: np.ndarray) -> bytes:
     return zlib.compress(np.packbits(flags).tobytes(), 1)
 
 
-def unpack_bits(packed: bytes, n: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8), count=n).astype(bool)
-
-
 def _long_lines(min_chars: int):
     """One row a document and distinct long line: hash of the line's key, and where the line stands."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for df in frames:
-            out: list[tuple] = []
-            for doc, doc_id, text in zip(df["doc"], df["doc_id"], df["text"]):
-                if text is None or len(text) < min_chars:
-                    continue
-                lines, at = text.encode().lower().split(b"\n"), {}
-                for i, line in enumerate(lines):
-                    key = line.strip(_SPACE)
-                    if len(key) >= min_chars and len(key.decode()) >= min_chars:
-                        at.setdefault(xxhash.xxh3_128_digest(key), []).append(i)
-                out += [(key, doc_id, doc, len(lines), places) for key, places in at.items()]
-            yield pd.DataFrame(out, columns=["key", "doc_id", "doc", "n_lines", "places"])
+            for start, end in slices(df["text"].tolist(), SLICE):
+                out: list[tuple] = []
+                for doc, doc_id, text in df[["doc", "doc_id", "text"]].iloc[start:end].itertuples(index=False):
+                    if text is None or len(text) < min_chars:
+                        continue
+                    lines, at = text.encode().lower().split(b"\n"), {}
+                    for i, line in enumerate(lines):
+                        key = line.strip(_SPACE)
+                        if len(key) >= min_chars and len(key.decode()) >= min_chars:
+                            at.setdefault(xxhash.xxh3_128_digest(key), []).append(i)
+                    out += [(key, doc_id, doc, len(lines), places) for key, places in at.items()]
+                yield pd.DataFrame(out, columns=["key", "doc_id", "doc", "n_lines", "places"])
     return run
 
 
@@ -148,21 +147,22 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     return gone.select("doc", "n_lines", F.size("places").alias("n_dropped"), _keep_bitmap("n_lines", "places").alias("keep"))
 
 
-@F.pandas_udf(StringType())
-def kept_text(text: pd.Series, keep: pd.Series) -> pd.Series:
-    """The kept lines of each text, joined again; the text itself where there is no bitmap."""
-    def cut(t: str | None, k: bytes | None) -> str | None:
-        if t is None or k is None:
-            return t
-        lines = t.split("\n")
-        return "\n".join([x for x, stays in zip(lines, unpack_bits(k, len(lines))) if stays])
-    return pd.Series([cut(t, k) for t, k in zip(text, keep)], dtype=object)
+@F.pandas_udf(ArrayType(BooleanType()))
+def _line_flags(keep: pd.Series) -> pd.Series:
+    """Whether each line stays; up to seven flags follow that stand for no line."""
+    return pd.Series([None if k is None else np.unpackbits(np.frombuffer(zlib.decompress(k), np.uint8)).astype(bool) for k in keep], dtype=object)
+
+
+def kept_text(text: Column, keep: Column) -> Column:
+    """The kept lines of each text, joined again; the text itself where there is no bitmap. Only bitmaps leave the JVM."""
+    lines = F.zip_with(F.split(text, "\n"), _line_flags(keep), lambda line, stays: F.when(stays, line))
+    return F.when(keep.isNull(), text).otherwise(F.array_join(lines, "\n"))
 
 
 def with_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """``docs`` with the columns ``n_dropped`` and ``keep``; null for documents that keep all lines."""
+    """``docs`` with the columns ``n_dropped`` and ``keep``, in place of any of these names; null for documents that keep all lines."""
     found = bitmaps.select(F.col("doc").alias("_doc"), "n_dropped", "keep")
-    return docs.withColumn("_doc", document_key(docs)).join(found, "_doc", "left").drop("_doc")
+    return docs.withColumn("_doc", document_key(docs)).drop("n_dropped", "keep").join(found, "_doc", "left").drop("_doc")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,4 +172,4 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     n_lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     return with_bitmaps(docs, shared_line_bitmaps(docs)).select(
         "doc_id", n_lines.cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
-        F.sha2(kept_text(text, "keep"), 256).alias("kept_sha256"))
+        F.sha2(kept_text(text, F.col("keep")), 256).alias("kept_sha256"))

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rectune.llm import (
@@ -159,8 +160,8 @@ def test_shared_lines_stay_once(spark, docs, plain, partitions):
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        own = docs.select("doc_id", "text")
-        got = lines.with_bitmaps(own, lines.shared_line_bitmaps(docs)).select("doc_id", lines.kept_text("text", "keep").alias("t")).collect()
+        cut = lines.kept_text(F.col("text"), F.col("keep")).alias("t")
+        got = lines.with_bitmaps(docs, lines.shared_line_bitmaps(docs)).select("doc_id", cut).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", 4)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
