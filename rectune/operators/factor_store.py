@@ -10,9 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rectune.operators.factorization import dot
+
 #: Numbers that a task holds at once while it adds up the products of factors.
 CELLS = 1 << 22
 
@@ -22,11 +24,6 @@ def factor_table(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     return user_factors.select(F.lit("user").alias("kind"), "*").unionByName(item_factors.select(F.lit("item").alias("kind"), "*"))
 
 
-def dot(a: Column, b: Column) -> Column:
-    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
-
-
 def score_pairs(pairs: DataFrame, factors: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``prediction`` to ``pairs`` (``user_id``, ``item_id`` and others); null where a factor is missing.
 
