@@ -114,6 +114,17 @@ def test_metrics_fixture(spark):
     assert r.precision is None and r.fallout is None and r.specificity is None and r.f is None
 
 
+def test_joined_predictions_are_sorted_before_they_are_repeated(spark):
+    pairs = [("d", 2, 1)] * 3 + [("d", 1, 5)]
+    actual = spark.createDataFrame([(*p, float(i == 0)) for i, p in enumerate(pairs)], RATINGS)
+    predicted = spark.createDataFrame([(*p, 0.5) for p in pairs], "dataset string, user_id int, item_id int, prediction double")
+    joined = M.join_predictions(actual, predicted)
+    assert [tuple(r)[1:3] for r in joined.collect()] == [(1, 5)] + [(2, 1)] * 9
+    assert joined.where("rating = 1").count() == 3
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan[: plan.index("Sort")]
+
+
 def test_nan_rows_fall_through_confusion(spark):
     df = spark.createDataFrame([(1.0, float("nan")), (float("nan"), 1.0), (1.0, 1.0)], "rating double, prediction double")
     r = M.confusion_counts(df).first()
