@@ -77,7 +77,7 @@ def test_upsert_resumes_and_equals_single_merge(spark, scratch_dir):
 
 
 def test_upsert_takes_updates_that_arrive_later_on_a_merged_day(spark, scratch_dir):
-    folder, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "feed-state")
+    folder, out = os.path.join(scratch_dir, "arriving"), os.path.join(scratch_dir, "arriving-state")
 
     def arrive(*rows):
         made = spark.createDataFrame(rows, "update_id long, player_id long, game_id long, saving double, login_days int, source string, at string, got string")
