@@ -59,3 +59,14 @@ def test_large_catalogues_fit_as_well(spark, monkeypatch):
 def test_unusable_ratings_fail(spark, row):
     with pytest.raises(ValueError):
         fit_als(spark.createDataFrame([(2, 1, 1.0), row], RATINGS))
+
+
+def test_factors_do_not_need_arrow_conversion_of_tables(spark):
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        model = fit_als(spark.createDataFrame(_rows(12), RATINGS), AlsParams(rank=2, max_iter=1))
+        assert {len(r.features) for r in model.itemFactors.collect()} == {2}
+    finally:
+        spark.conf.set(setting, before)
