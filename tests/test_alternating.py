@@ -70,3 +70,28 @@ def test_factors_do_not_need_arrow_conversion_of_tables(spark):
         assert {len(r.features) for r in model.itemFactors.collect()} == {2}
     finally:
         spark.conf.set(setting, before)
+
+
+def test_directions_too_short_to_show_are_left_out():
+    made = np.random.default_rng(1)
+    long, short = made.standard_normal((9, 2)) @ made.standard_normal((2, 6)), made.standard_normal((9, 6)) * 1e-13
+    factors, axes = alternating._shorten(long + short, np.eye(6))
+    assert factors.shape == (9, 2)
+    assert np.allclose(factors @ axes.T, long, atol=1e-11)
+    assert alternating._shorten(short * 1e-60, np.eye(6))[0].shape == (9, 0)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+@pytest.mark.parametrize("reg", [0.05, 2.0])
+def test_factors_are_those_of_all_directions(spark, monkeypatch, reg, implicit):
+    ratings = spark.createDataFrame([r for r in _rows(40) if r[2] or not implicit], RATINGS)
+    params = AlsParams(rank=12, max_iter=15, reg_param=reg, implicit=implicit)
+
+    def found():
+        model = fit_als(ratings, params)
+        return [np.array([r.features for r in f.orderBy("id").collect()]) for f in (model.userFactors, model.itemFactors)]
+
+    shortened = found()
+    monkeypatch.setattr(alternating, "_shorten", lambda factors, axes: (factors, axes))
+    for some, all_ in zip(shortened, found()):
+        assert np.allclose(some, all_, rtol=1e-4, atol=1e-6)
