@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rectune.operators import alternating
-from rectune.operators.factorization import AlsParams, fit_als
+from rectune.operators.factorization import AlsParams, fit_als, fit_trials
 
 RATINGS = "user_id int, item_id int, rating double"
 
@@ -95,3 +95,24 @@ def test_factors_are_those_of_all_directions(spark, monkeypatch, reg, implicit):
     monkeypatch.setattr(alternating, "_shorten", lambda factors, axes: (factors, axes))
     for some, all_ in zip(shortened, found()):
         assert np.allclose(some, all_, rtol=1e-4, atol=1e-6)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_trials_fitted_together_are_those_fitted_alone(spark, implicit):
+    rows = [(*r[:2], r[2] or -1.0) for r in _rows(40)] if implicit else _rows(40)
+    ratings = spark.createDataFrame(rows, RATINGS)
+    trials = [AlsParams(rank=r, max_iter=n, reg_param=0.1, alpha=a, implicit=implicit) for r, n, a in ((2, 5, 0.5), (4, 3, 2.0))]
+    for params, together in zip(trials, fit_trials(ratings, trials)):
+        alone = fit_als(ratings, params)
+        for a, b in ((alone.userFactors, together.userFactors), (alone.itemFactors, together.itemFactors)):
+            a, b = [{r.id: r.features for r in f.collect()} for f in (a, b)]
+            assert a.keys() == b.keys() and all(np.allclose(a[k], b[k], rtol=1e-5, atol=1e-6) for k in a)
+
+
+def test_only_scored_users_get_factors_where_others_are_not_needed(spark):
+    ratings = spark.createDataFrame(_rows(40), RATINGS)
+    scored = spark.createDataFrame([(3, 1, 1.0), (17, 2, 0.0), (99, 1, 1.0), (None, 1, 1.0)], RATINGS)
+    some, full = fit_trials(ratings, [AlsParams(rank=2, max_iter=2)], scored)[0], fit_als(ratings, AlsParams(rank=2, max_iter=2))
+    assert {r.id for r in some.userFactors.collect()} == {3, 17}
+    found = [sorted(m.score(scored.where("user_id < 50")).collect()) for m in (some, full)]
+    assert found[0] == found[1]
